@@ -69,13 +69,13 @@ def _candidate_ad(entities: Column) -> Column:
     return J.get(F.try_element_at(root, key), "$.ad")
 
 
-def with_located_ad(pages: DataFrame, keep: list[str], keep_misses: bool = False) -> DataFrame:
-    """Add ``ad`` (variant), ``a`` (the ad cast to :data:`AD_DDL`) and ``entities``.
+def locate_in_parsed(parsed: DataFrame, keep: list[str], keep_misses: bool = False) -> DataFrame:
+    """Locate the ad in pages already parsed by :func:`with_page_json` (column ``doc``).
 
+    Adds ``ad`` (variant), ``a`` (the ad cast to :data:`AD_DDL`) and ``entities``.
     Pages without a non-empty ad object are dropped, or kept with NULLs when
     ``keep_misses`` is set.
     """
-    parsed = with_page_json(pages.select(*set(keep) | {"html"}))
     entities = entity_map(F.col("doc"))
     ad = _resolve(_candidate_ad(entities), entities)
     located = parsed.select(*keep, entities.alias("entities"), ad.alias("ad")).withColumn(
@@ -94,6 +94,12 @@ def with_located_ad(pages: DataFrame, keep: list[str], keep_misses: bool = False
     )
 
 
+def with_located_ad(pages: DataFrame, keep: list[str], keep_misses: bool = False) -> DataFrame:
+    """Parse each page and locate its ad; see :func:`locate_in_parsed`."""
+    parsed = with_page_json(pages.select(*set(keep) | {"html"}))
+    return locate_in_parsed(parsed, keep, keep_misses)
+
+
 def locate_detail_ad(pages: DataFrame) -> DataFrame:
     """``seq, ad``: the ad object of each detail page as JSON text."""
     return with_located_ad(pages, ["seq"]).select("seq", F.to_json("ad").alias("ad"))

@@ -1,0 +1,85 @@
+"""Keyed tables that streaming jobs write, micro-batch by micro-batch, on shared storage.
+
+Both kinds are written only by appending files, so a micro-batch that is run again
+after a failure (Structured Streaming replays the last uncommitted batch) cannot
+corrupt them:
+
+* :class:`FirstWinsTable` appends only keys it does not hold yet. Replays and
+  redelivered rows find their keys present and add nothing.
+* :class:`LatestWinsTable` appends every incoming row to a change log; the current
+  table is the newest row per key over the starting table and the log, worked out
+  when read. Late rows take their place by their order key, so they never hide a
+  newer row, and redelivered rows tie with their copies.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+class FirstWinsTable:
+    """A table keyed by ``key`` whose rows never change once written."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
+        self.spark, self.path, self.key, self.columns = spark, path, key, list(columns)
+
+    def ensure(self, initial: DataFrame) -> None:
+        """Write the starting table once; later runs find it and keep it."""
+        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+            initial.select(*self.columns).write.mode("overwrite").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def append_new(self, rows: DataFrame, order_by: Sequence[str]) -> None:
+        """Append, for each key not yet present, its first row in ``order_by`` order."""
+        ordered = F.struct(*order_by)
+        firsts = rows.groupBy(self.key).agg(F.min_by(F.struct(*self.columns), ordered).alias("_w"))
+        firsts = firsts.select(*[F.col("_w")[c].alias(c) for c in self.columns])
+        new = firsts.join(self.read().select(self.key), self.key, "left_anti")
+        new.write.mode("append").parquet(self.path)
+
+
+class LatestWinsTable:
+    """A table keyed by ``key`` where the row with the greatest ``order_by`` wins.
+
+    Rows of the starting table lose to any logged row, as a batch upsert would have it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str], order_by: Sequence[str]):
+        self.spark, self.path, self.key = spark, path, key
+        self.columns, self.order_by = list(columns), list(order_by)
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}/base"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/changes"
+
+    def ensure(self, initial: DataFrame) -> None:
+        if not path_exists(self.spark, f"{self.base_path}/_SUCCESS"):
+            initial.select(*self.columns).write.mode("overwrite").parquet(self.base_path)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*self.columns, *[c for c in self.order_by if c not in self.columns]).write.mode("append").parquet(
+            self.log_path
+        )
+
+    def read(self) -> DataFrame:
+        from carads.operators.merge import upsert_latest
+
+        base = self.spark.read.parquet(self.base_path)
+        if not path_exists(self.spark, self.log_path):
+            return base
+        return upsert_latest(base, self.spark.read.parquet(self.log_path), self.key, self.order_by)
