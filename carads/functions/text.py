@@ -41,9 +41,9 @@ WS = _char_class_body(_WHITESPACE_POINTS)
 #: Body of a regex character class matching any Unicode decimal digit.
 DIGIT = _char_class_body(_DIGIT_POINTS)
 
-# Every non-ASCII decimal digit, and the ASCII digit of the same value, for ``translate``.
-_NON_ASCII_DIGITS = "".join(chr(cp) for cp in _DIGIT_POINTS if cp > 0x7F)
-_ASCII_EQUIVALENTS = "".join(str(unicodedata.digit(chr(cp))) for cp in _DIGIT_POINTS if cp > 0x7F)
+#: Every non-ASCII decimal digit, and (below) the ASCII digit of the same value, for ``translate``.
+NON_ASCII_DIGITS = "".join(chr(cp) for cp in _DIGIT_POINTS if cp > 0x7F)
+ASCII_EQUIVALENTS = "".join(str(unicodedata.digit(chr(cp))) for cp in _DIGIT_POINTS if cp > 0x7F)
 
 #: Moroccan phone number: prefix (+212, 00212 or 0, tried in that order), optional white
 #: space, one ASCII digit 5-7, then eight digits each optionally preceded by white space,
@@ -60,7 +60,7 @@ DISTANCE_PATTERN = f"([{DIGIT}{WS}.,]+)[{WS}]*[kK\\x{{212A}}][mM]"
 
 def ascii_digits(col: Column) -> Column:
     """Replace every Unicode decimal digit by the ASCII digit of the same value."""
-    return F.translate(col, _NON_ASCII_DIGITS, _ASCII_EQUIVALENTS)
+    return F.translate(col, NON_ASCII_DIGITS, ASCII_EQUIVALENTS)
 
 
 def digits_only(col: Column) -> Column:

@@ -208,3 +208,15 @@ def export_flat(spark: SparkSession, tables_dir: str, out_path: str | None = Non
 
 def stored_search_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_store(spark, tables_dir)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the flat export.
+
+EXPORT_FLAT_SQL = """
+SELECT listing_id, url, strftime(timezone('UTC', scraped_at), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS scraped_at,
+       title, description, price_mad, price_text, brand, model, year, mileage_raw, mileage_unit, fuel,
+       transmission, doors, fiscal_power, condition, origin, first_owner, city, area, seller_type,
+       seller_active_ads, is_premium::INTEGER AS is_premium, is_urgent::INTEGER AS is_urgent, list_time,
+       n_photos, to_json(equipment) AS equipment, to_json(parse_errors) AS parse_errors
+FROM listing_store
+"""

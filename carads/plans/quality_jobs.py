@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carads.functions.text import ASCII_EQUIVALENTS, DIGIT, NON_ASCII_DIGITS, PHONE_PATTERN
 from carads.operators import quality as Q
 from carads.operators.merge import once_per_key
 from carads.operators.running import with_previous
@@ -90,3 +91,51 @@ def title_phone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_text_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.price_text_mismatch(listing_store(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs above.
+
+
+FAILED_URLS_TO_RETRY_SQL = """
+WITH p AS (SELECT DISTINCT seq, url, fetched_at, html IS NULL AS failed FROM page_fetches)
+SELECT url, count(*) FILTER (WHERE failed)::BIGINT AS failures, max(fetched_at) FILTER (WHERE failed) AS last_failed_at
+FROM p GROUP BY url
+HAVING count(*) FILTER (WHERE NOT failed) = 0 AND count(*) FILTER (WHERE failed) > 0
+"""
+
+UNCHANGED_REFETCHES_SQL = """
+WITH ok AS (SELECT DISTINCT seq, url, html FROM page_fetches WHERE html IS NOT NULL),
+     w AS (SELECT url, html, lag(html) OVER (PARTITION BY url ORDER BY seq) AS prev FROM ok)
+SELECT url, count(*)::BIGINT AS fetches, count(DISTINCT html)::BIGINT AS distinct_pages,
+       count(*) FILTER (WHERE html = prev)::BIGINT AS unchanged
+FROM w GROUP BY url HAVING count(*) >= 2
+"""
+
+VALIDATE_PAGE_FETCHES_SQL = """
+WITH per AS (
+  SELECT seq, count(*) AS n, bool_or(cache_key IS NULL) AS missing,
+         bool_or(cache_key IS NOT NULL AND cache_key <> substr(sha256(url), 1, 16)) AS mismatch
+  FROM page_fetches WHERE html IS NOT NULL GROUP BY seq)
+SELECT seq, 'key_missing' AS reason, 1::BIGINT AS n_rows FROM per WHERE missing
+UNION ALL SELECT seq, 'key_mismatch', 1::BIGINT FROM per WHERE mismatch
+UNION ALL SELECT seq, 'replayed', n::BIGINT FROM per WHERE n > 1
+"""
+
+TITLE_PHONE_AUDIT_SQL = f"""
+SELECT * FROM (
+  SELECT 'listing_store' AS source, listing_id, len(regexp_extract_all(title, '{PHONE_PATTERN}'))::INTEGER AS n_phones
+  FROM listing_store WHERE title IS NOT NULL AND title <> ''
+  UNION ALL
+  SELECT 'search_store', listing_id, len(regexp_extract_all(title, '{PHONE_PATTERN}'))::INTEGER
+  FROM search_store WHERE title IS NOT NULL AND title <> '')
+WHERE n_phones > 0
+"""
+
+PRICE_TEXT_MISMATCH_SQL = f"""
+WITH t AS (
+  SELECT listing_id, price_mad, price_text,
+         TRY_CAST(nullif(translate(regexp_replace(price_text, '[^{DIGIT}]', '', 'g'),
+                                   '{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}'), '') AS BIGINT) AS text_price
+  FROM listing_store WHERE price_mad IS NOT NULL AND price_text IS NOT NULL)
+SELECT listing_id, price_mad, price_text, text_price FROM t WHERE text_price IS NULL OR text_price <> price_mad
+"""

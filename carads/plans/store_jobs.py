@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carads.functions.text import WS
 from carads.operators import frontier as FR
 from carads.plans.common import frontier, listing_store, pages
 from carads.session import new_work_dir
@@ -143,3 +144,94 @@ def store_counts(listings: DataFrame, front: DataFrame) -> DataFrame:
 
 def store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_counts(listing_store(spark, tables_dir), frontier(spark, tables_dir))
+
+
+def frontier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store counters after a frontier update: stored listings and the updated frontier."""
+    return store_counts(listing_store(spark, tables_dir), updated_frontier(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs above.
+
+
+_STORE_CTE = """store AS (
+  SELECT cache_key, url, seq, fetched_at, html FROM (
+    SELECT substr(sha256(url), 1, 16) AS cache_key, url, seq, fetched_at, html,
+           row_number() OVER (PARTITION BY substr(sha256(url), 1, 16) ORDER BY seq) AS rn
+    FROM page_fetches WHERE html IS NOT NULL) WHERE rn = 1)"""
+
+READ_URL_LIST_SQL = f"""
+SELECT list_name, line_no,
+       regexp_replace(split_part(line, '#', 1), '^[{WS}]+|[{WS}]+$', '', 'g') AS url
+FROM seed_lines
+WHERE NOT regexp_full_match(line, '[{WS}]*') AND NOT regexp_matches(line, '^[{WS}]*#')
+"""
+
+WITH_CACHE_KEY_SQL = "SELECT url, substr(sha256(url), 1, 16) AS cache_key FROM frontier"
+
+PAGE_STORE_SQL = f"WITH {_STORE_CTE} SELECT cache_key, url, seq, fetched_at, html FROM store"
+
+LOOKUP_CACHED_PAGES_SQL = f"""
+WITH {_STORE_CTE}
+SELECT f.url, substr(sha256(f.url), 1, 16) AS cache_key, s.cache_key IS NOT NULL AS is_cached, s.html
+FROM frontier f LEFT JOIN store s ON s.cache_key = substr(sha256(f.url), 1, 16)
+"""
+
+FETCH_REPORT_SQL = f"""
+WITH {_STORE_CTE}
+SELECT f.url, coalesce(length(s.html), 0)::INTEGER AS n_chars, substr(f.url, 1, 60) AS url_head
+FROM frontier f LEFT JOIN store s ON s.cache_key = substr(sha256(f.url), 1, 16)
+"""
+
+FETCH_SEED_LIST_SQL = f"""
+WITH {_STORE_CTE}, urls AS ({READ_URL_LIST_SQL})
+SELECT u.list_name, u.line_no, u.url, substr(sha256(u.url), 1, 16) AS cache_key,
+       s.cache_key IS NOT NULL AS is_cached, coalesce(length(s.html), 0)::INTEGER AS n_chars,
+       substr(u.url, 1, 60) AS url_head
+FROM urls u LEFT JOIN store s ON s.cache_key = substr(sha256(u.url), 1, 16)
+"""
+
+_REGISTERED_CTE = """registered AS (
+  SELECT url, discovered, fetched FROM frontier
+  UNION ALL
+  SELECT url, arg_min(discovered, batch_id), false FROM url_batches b
+  WHERE NOT EXISTS (SELECT 1 FROM frontier f WHERE f.url = b.url)
+  GROUP BY url)"""
+
+REGISTER_URLS_SQL = f"WITH {_REGISTERED_CTE} SELECT url, discovered, fetched FROM registered"
+
+REGISTER_URLS_COUNT_SQL = """
+WITH firsts AS (SELECT url, min(batch_id) AS batch_id FROM url_batches GROUP BY url),
+     fresh AS (SELECT batch_id, count(*) AS n_new FROM firsts f
+               WHERE NOT EXISTS (SELECT 1 FROM frontier k WHERE k.url = f.url) GROUP BY batch_id)
+SELECT b.batch_id, count(*)::BIGINT AS n_rows, count(DISTINCT b.url)::BIGINT AS n_distinct,
+       coalesce(max(n.n_new), 0)::BIGINT AS n_new
+FROM url_batches b LEFT JOIN fresh n USING (batch_id) GROUP BY b.batch_id
+"""
+
+PENDING_URLS_SQL = """
+SELECT (row_number() OVER (ORDER BY discovered NULLS FIRST, url))::INTEGER AS rank, url, discovered
+FROM frontier WHERE NOT fetched ORDER BY rank LIMIT 1000
+"""
+
+_MARK = """SELECT r.url, r.discovered,
+       r.fetched OR EXISTS (SELECT 1 FROM page_fetches p WHERE p.url = r.url AND p.html IS NOT NULL) AS fetched"""
+
+MARK_FETCHED_SQL = f"{_MARK} FROM frontier r"
+
+UPDATE_FRONTIER_SQL = f"WITH {_REGISTERED_CTE} {_MARK} FROM registered r"
+
+FRONTIER_DRAIN_ROUNDS_SQL = f"""
+WITH {_STORE_CTE},
+     p AS (SELECT url, row_number() OVER (ORDER BY discovered NULLS FIRST, url) AS rn FROM frontier WHERE NOT fetched)
+SELECT url, ((rn - 1) // 1000 + 1)::INTEGER AS round,
+       substr(sha256(url), 1, 16) IN (SELECT cache_key FROM store) AS cached
+FROM p
+"""
+
+STORE_STATS_SQL = """
+SELECT (SELECT count(*) FROM listing_store)::BIGINT AS listings,
+       (SELECT count(price_mad) FROM listing_store)::BIGINT AS with_price,
+       (SELECT count(*) FROM frontier)::BIGINT AS urls_known,
+       (SELECT count(*) FILTER (WHERE NOT fetched) FROM frontier)::BIGINT AS urls_pending
+"""
