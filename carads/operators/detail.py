@@ -5,7 +5,7 @@ A detail page embeds an entity map whose nodes point at each other through
 in document order, that mentions ``getPublishedAd``; the ad, its city and its area
 are resolved one hop in the same page's map. Everything is a per-row expression
 over the parsed page, so the whole job is narrow: no join, no shuffle. The located
-ad passes through a one-element ``explode``, which keeps the optimizer from
+ad passes through a one-element ``explode_outer``, which keeps the optimizer from
 copying the parse into a pushed-down filter.
 """
 
@@ -88,10 +88,12 @@ def locate_in_parsed(parsed: DataFrame, keep: list[str], keep_misses: bool = Fal
     non_empty = F.when(any_field, F.lit(True)).otherwise(J.jtype(F.col("ad")) != "OBJECT<>")
     found = a.isNotNull() & non_empty
     hit = F.when(found, F.struct("entities", "ad", "a"))
-    gen = F.explode_outer if keep_misses else F.explode
-    return located.select(*keep, gen(F.array_compact(F.array(hit))).alias("hit")).select(
+    # An outer explode keeps Spark from pushing an inferred not-empty filter, and with it
+    # the whole parse, below the generator; pages without an ad are dropped after it.
+    out = located.select(*keep, F.explode_outer(F.array(hit)).alias("hit")).select(
         *keep, F.col("hit.entities").alias("entities"), F.col("hit.ad").alias("ad"), F.col("hit.a").alias("a")
     )
+    return out if keep_misses else out.filter(F.col("a").isNotNull())
 
 
 def with_located_ad(pages: DataFrame, keep: list[str], keep_misses: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Search-result pages to listing rows.
 
-A results page embeds about 38 listing objects. ``posexplode`` turns the array into
+A results page embeds about 38 listing objects. ``posexplode_outer`` turns the array into
 one row per element with its position; each element is cast once to a struct of
 the fields the listing table needs, which also drops elements that are not JSON
 objects. Attribute entries are pivoted with array functions, so nothing here
@@ -45,7 +45,9 @@ def explode_items(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else ["seq"]
     parsed = with_page_json(pages.select(*set(keep) | {"html"}))
-    rows = parsed.select(*keep, F.posexplode(search_array(F.col("doc"))).alias("pos", "item"))
+    # The outer form keeps Spark from inferring a not-empty filter on the array and pushing
+    # it, parse included, below the generator, which would parse every page twice more.
+    rows = parsed.select(*keep, F.posexplode_outer(search_array(F.col("doc"))).alias("pos", "item"))
     return rows.withColumn("it", J.as_struct(F.col("item"), ITEM_DDL)).filter(F.col("it").isNotNull())
 
 

@@ -15,3 +15,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet column pruning and filter pushdown apply to later steps."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_balanced(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table, spreading it over every core when the scan alone would not.
+
+    Parquet splits no finer than a row group, so a small table written as one row group
+    scans as a handful of tasks, which leaves CPU-heavy parsing on few cores. Only then
+    are the rows dealt round-robin over ``defaultParallelism`` tasks; a large table scans
+    as many tasks as it has row groups and is left as it is.
+    """
+    df = read_table(spark, tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
