@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carads.functions.time import utc_text
+
 #: Text form of export timestamps: UTC with microseconds and an explicit offset.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
 def iso_utc(ts) -> F.Column:
     """Timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSSSS+00:00`` in UTC, whatever the session zone."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), ISO_FORMAT)
+    return utc_text(ts, ISO_FORMAT)
 
 
 def flatten_listings(listings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carads.functions.time import utc_text
 from carads.operators import planning as P
 from carads.operators.frontier import register_urls
 from carads.operators.merge import insert_if_absent, once_per_key
@@ -133,8 +134,7 @@ def discovered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing links found on search pages, one batch per page: ``batch_id`` is the page's
     ``seq`` and ``discovered`` its fetch time as UTC text."""
     rows = search_rows(spark, tables_dir, once=False).filter(F.col("url") != "")
-    stamp = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("scraped_at").cast("timestamp_ntz")),
-                          "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    stamp = utc_text(F.col("scraped_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return rows.select(F.col("seq").alias("batch_id"), stamp.alias("discovered"), "url")
 
 
@@ -146,3 +146,13 @@ def discover_detail_urls(spark: SparkSession, tables_dir: str, out_path: str | N
     return spark.read.parquet(path)
 
 
+
+
+def sampled_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress rows of the sampled crawl: per stored planned page in draw order."""
+    return SampledCrawl(spark, tables_dir).progress()
+
+
+def sampled_crawl_fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned pages of the sampled crawl that the page store lacks."""
+    return SampledCrawl(spark, tables_dir).fetch_list()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carads.functions.time import utc_date
 from carads.operators import search as S
 from carads.operators.merge import insert_if_absent as merge_first, once_per_key
 from carads.operators.running import running_sum, with_previous
@@ -86,7 +87,7 @@ def crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search page in arrival order: listings found, running listings seen in its run,
     and running distinct listings in the store plus everything parsed so far."""
     index = search_page_index(spark, tables_dir)
-    rows = search_rows(spark, tables_dir).select("seq", "listing_id")
+    rows = search_rows(spark, tables_dir).filter(F.col("search_page").isNotNull()).select("seq", "listing_id")
     found = rows.groupBy("seq").agg(F.count(F.lit(1)).alias("found"))
     store = search_store(spark, tables_dir).select("listing_id")
     first_seen = rows.groupBy("listing_id").agg(F.min("seq").alias("seq")).join(store, "listing_id", "left_anti")
@@ -149,7 +150,7 @@ def new_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = search_rows(spark, tables_dir, once=False).select("listing_id", "scraped_at")
     first = rows.groupBy("listing_id").agg(F.min("scraped_at").alias("first"))
     new = first.join(search_store(spark, tables_dir).select("listing_id"), "listing_id", "left_anti")
-    days = new.groupBy(F.to_date(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("new_listings"))
+    days = new.groupBy(utc_date(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("new_listings"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.select("day", "new_listings", F.sum("new_listings").over(w).alias("running_total"))
 
