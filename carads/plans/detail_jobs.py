@@ -69,10 +69,19 @@ def storable_batch(spark: SparkSession, tables_dir: str, page_filter=None) -> Da
     return rows.filter(F.col("listing_id") != "")
 
 
-def loaded_listings(spark: SparkSession, tables_dir: str, page_filter=None) -> DataFrame:
-    """The listings table after upserting every storable detail row, newest fetch wins."""
+def loaded_listings(spark: SparkSession, tables_dir: str, page_filter=None, columns: list[str] | None = None) -> DataFrame:
+    """The listings table after upserting every storable detail row, newest fetch wins.
+
+    With ``columns``, only ``listing_id`` and those columns are merged (and parsed), so
+    the shuffle carries nothing else.
+    """
+    store = listing_store(spark, tables_dir)
     batch = storable_batch(spark, tables_dir, page_filter)
-    return merge_last(listing_store(spark, tables_dir), batch, "listing_id", ["scraped_at", "seq"])
+    if columns is not None:
+        keep = ["listing_id", *[c for c in columns if c != "listing_id"]]
+        store = store.select(*keep)
+        batch = batch.select(*keep, *[c for c in ("scraped_at", "seq") if c not in keep])
+    return merge_last(store, batch, "listing_id", ["scraped_at", "seq"])
 
 
 def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def listing_upsert_changes(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def city_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_listings(spark, tables_dir)
+    t = loaded_listings(spark, tables_dir, columns=["city", "price_mad"])
     return t.groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"), F.count("price_mad").alias("priced"),
         F.avg("price_mad").cast("double").alias("avg_price"),
@@ -133,7 +142,8 @@ def city_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def equipment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_listings(spark, tables_dir).select("listing_id", F.explode(F.array_distinct("equipment")).alias("option"))
+    t = loaded_listings(spark, tables_dir, columns=["equipment"])
+    t = t.select("listing_id", F.explode(F.array_distinct("equipment")).alias("option"))
     return t.filter(F.col("option").isNotNull()).groupBy("option").agg(F.count(F.lit(1)).alias("listings"))
 
 
@@ -144,7 +154,8 @@ def _trim_lower(c: str):
 
 
 def price_stats_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = loaded_listings(spark, tables_dir).filter(F.col("price_mad").isNotNull())
+    t = loaded_listings(spark, tables_dir, columns=["brand", "model", "year", "price_mad"])
+    t = t.filter(F.col("price_mad").isNotNull())
     g = t.select(_trim_lower("brand").alias("brand_key"), _trim_lower("model").alias("model_key"), "year", "price_mad")
     return g.groupBy("brand_key", "model_key", "year").agg(
         F.count(F.lit(1)).alias("n"), F.min("price_mad").alias("min_price"), F.max("price_mad").alias("max_price"),
@@ -154,7 +165,7 @@ def price_stats_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_quantiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th/50th/90th percentile prices per brand and model (rank error well under 1%)."""
-    t = loaded_listings(spark, tables_dir).filter(F.col("price_mad").isNotNull())
+    t = loaded_listings(spark, tables_dir, columns=["brand", "model", "price_mad"]).filter(F.col("price_mad").isNotNull())
     g = t.select(_trim_lower("brand").alias("brand_key"), _trim_lower("model").alias("model_key"), "price_mad")
     q = F.percentile_approx("price_mad", [0.1, 0.5, 0.9], 10000)
     agg = g.groupBy("brand_key", "model_key").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -164,7 +175,7 @@ def price_quantiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relisted_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of listing ids sharing a fingerprint (title, brand, model, year, mileage, city)."""
-    t = loaded_listings(spark, tables_dir)
+    t = loaded_listings(spark, tables_dir, columns=["title", "brand", "model", "year", "mileage_raw", "city"])
     parts = [_trim_lower("title"), _trim_lower("brand"), _trim_lower("model"), F.col("year"),
              F.col("mileage_raw"), F.col("city")]
     fp = F.when(F.greatest(*[p.isNull() for p in parts]) == F.lit(False), F.struct(*parts))
@@ -176,9 +187,9 @@ def relisted_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_search_to_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = merged_search_table(spark, tables_dir).select("listing_id", F.col("price_mad").alias("search_price"),
+    s = merged_search_table(spark, tables_dir, ["price_mad"]).select("listing_id", F.col("price_mad").alias("search_price"),
                                                       F.lit(True).alias("in_search"))
-    d = loaded_listings(spark, tables_dir).select("listing_id", F.col("price_mad").alias("detail_price"),
+    d = loaded_listings(spark, tables_dir, columns=["price_mad"]).select("listing_id", F.col("price_mad").alias("detail_price"),
                                                   F.lit(True).alias("in_detail"))
     j = s.join(d, "listing_id", "full")
     return j.select(
@@ -189,8 +200,8 @@ def match_search_to_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mileage_scale_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = merged_search_table(spark, tables_dir).select("listing_id", "mileage_km").filter(F.col("mileage_km").isNotNull())
-    d = loaded_listings(spark, tables_dir).select("listing_id", "mileage_raw").filter(F.col("mileage_raw").isNotNull())
+    s = merged_search_table(spark, tables_dir, ["mileage_km"]).filter(F.col("mileage_km").isNotNull())
+    d = loaded_listings(spark, tables_dir, columns=["mileage_raw"]).filter(F.col("mileage_raw").isNotNull())
     j = s.join(d, "listing_id")
     return j.select("listing_id", "mileage_km", "mileage_raw",
                     F.when(F.col("mileage_raw") != 0, F.col("mileage_km") / F.col("mileage_raw")).alias("ratio"))

@@ -59,10 +59,18 @@ def parse_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_rows(spark, tables_dir)
 
 
-def merged_search_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The search table after merging every parsed row, first write per listing wins."""
+def merged_search_table(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The search table after merging every parsed row, first write per listing wins.
+
+    With ``columns``, only ``listing_id`` and those columns are merged, so the shuffle
+    carries nothing else (the winner per listing is the same row either way).
+    """
+    store = search_store(spark, tables_dir)
     batch = search_rows(spark, tables_dir, once=False)
-    return merge_first(search_store(spark, tables_dir), batch, "listing_id", ["seq", "pos"])
+    if columns is not None:
+        keep = ["listing_id", *[c for c in columns if c != "listing_id"]]
+        store, batch = store.select(*keep), batch.select(*keep, "seq", "pos")
+    return merge_first(store, batch, "listing_id", ["seq", "pos"])
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +79,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``unique_listings, priced`` of the merged search table."""
-    return merged_search_table(spark, tables_dir).agg(
+    return merged_search_table(spark, tables_dir, ["price_mad"]).agg(
         F.count(F.lit(1)).alias("unique_listings"), F.count("price_mad").alias("priced")
     )
 
