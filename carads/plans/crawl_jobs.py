@@ -20,6 +20,7 @@ from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
 from carads.session import new_work_dir
 from carads.sources.page_store import cache_key, store_entries
+from carads.streaming.tables import FirstWinsTable, path_exists
 
 
 def stored_plan_pages(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
@@ -119,11 +120,34 @@ class SampledCrawl:
     def counts(self, table: DataFrame) -> DataFrame:
         return table.agg(F.count(F.lit(1)).alias("unique_listings"), F.count("price_mad").alias("priced"))
 
-    def run(self, out_path: str | None = None) -> DataFrame:
-        """Write the merged search table to a fresh folder and return it."""
+    def run(self, out_path: str | None = None, pages_per_commit: int = 100) -> DataFrame:
+        """Merge the planned pages into the search table at ``out_path``, committing
+        ``pages_per_commit`` planned pages at a time, and return the table.
+
+        Each commit appends only listings the table lacks and then leaves a marker, so
+        a crawl stopped anywhere resumes from the first unmarked chunk, and a chunk run
+        twice adds nothing. The parsed rows of the planned pages (at most the plan's size
+        in pages) are checkpointed once, so chunks do not re-read the page log.
+        """
         path = out_path or new_work_dir(self.spark, "search_table")
-        self.table().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        target = FirstWinsTable(self.spark, path, "listing_id", SEARCH_LISTING_COLUMNS)
+        target.ensure(search_store(self.spark, self.tables_dir))
+        rows = self.rows().checkpoint(eager=True)
+        n_planned = self.plan.count()
+        for start in range(0, n_planned, pages_per_commit):
+            marker = f"{path}/_commits/draws-{start + 1:09d}"
+            if path_exists(self.spark, marker):
+                continue
+            chunk = rows.filter((F.col("draw") > start) & (F.col("draw") <= start + pages_per_commit))
+            target.append_new(chunk, ["draw", "pos"])
+            _touch(self.spark, marker)
+        return target.read()
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its folder) on the session's file system."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True).close()
 
 
 def sampled_search_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:

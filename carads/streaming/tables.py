@@ -52,34 +52,66 @@ class FirstWinsTable:
 class LatestWinsTable:
     """A table keyed by ``key`` where the row with the greatest ``order_by`` wins.
 
-    Rows of the starting table lose to any logged row, as a batch upsert would have it.
+    Layout: ``base/v=<n>`` holds the resolved table as of micro-batch ``n`` (``v=-1``
+    is the starting table) and ``log/b=<n>`` the rows of micro-batch ``n``. A replayed
+    micro-batch rewrites its own log folder, so it cannot add rows twice. Reading
+    resolves the newest base with the log folders after it; :meth:`compact` writes a
+    new base so reads stay bounded however long the stream runs. Rows of the starting
+    table lose to any logged row, as a batch upsert would have it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str], order_by: Sequence[str]):
         self.spark, self.path, self.key = spark, path, key
         self.columns, self.order_by = list(columns), list(order_by)
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/changes"
+    def _order(self, src: int, rows: DataFrame) -> DataFrame:
+        fields = [F.lit(src).alias("src")]
+        types = {f.name: f.dataType for f in rows.schema.fields}
+        for c in self.order_by:
+            fields.append((F.col(c) if src else F.lit(None).cast(types.get(c, "string"))).alias(c))
+        return rows.select(*self.columns, F.struct(*fields).alias("_o"))
+
+    def _versions(self, folder: str, prefix: str) -> list[int]:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
 
     def ensure(self, initial: DataFrame) -> None:
-        if not path_exists(self.spark, f"{self.base_path}/_SUCCESS"):
-            initial.select(*self.columns).write.mode("overwrite").parquet(self.base_path)
-
-    def append(self, rows: DataFrame) -> None:
-        rows.select(*self.columns, *[c for c in self.order_by if c not in self.columns]).write.mode("append").parquet(
-            self.log_path
-        )
+        if not self._versions("base", "v="):
+            types = {f.name: f.dataType for f in initial.schema.fields}
+            rows = initial.select(*self.columns, F.struct(F.lit(0).alias("src"), *[
+                F.lit(None).cast(types[c] if c in types else "bigint").alias(c)
+                for c in self.order_by]).alias("_o"))
+            rows.write.mode("overwrite").parquet(f"{self.path}/base/v=-1")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Log one micro-batch's rows (its folder is rewritten if the batch is replayed)."""
+        self._order(1, rows).write.mode("overwrite").parquet(f"{self.path}/log/b={batch_id}")
+
+    def _resolved(self, upto: int | None = None) -> DataFrame:
+        base_v = self._versions("base", "v=")[-1]
+        logs = [b for b in self._versions("log", "b=") if b > base_v and (upto is None or b <= upto)]
+        df = self.spark.read.parquet(f"{self.path}/base/v={base_v}")
+        for b in logs:
+            df = df.unionByName(self.spark.read.parquet(f"{self.path}/log/b={b}"))
+        if not logs:
+            return df
+        won = df.groupBy(self.key).agg(F.max_by(F.struct(*self.columns, "_o"), F.col("_o")).alias("_w"))
+        return won.select(*[F.col("_w")[c].alias(c) for c in [*self.columns, "_o"]])
+
+    def compact(self, upto: int) -> None:
+        """Write the table as of micro-batch ``upto`` as a new base version."""
+        if self._versions("base", "v=")[-1] >= upto:
+            return
+        self._resolved(upto).write.mode("overwrite").parquet(f"{self.path}/base/v={upto}")
 
     def read(self) -> DataFrame:
-        from carads.operators.merge import upsert_latest
-
-        base = self.spark.read.parquet(self.base_path)
-        if not path_exists(self.spark, self.log_path):
-            return base
-        return upsert_latest(base, self.spark.read.parquet(self.log_path), self.key, self.order_by)
+        return self._resolved().select(*self.columns)
