@@ -53,8 +53,10 @@ def sequential_search_crawl(spark: SparkSession, tables_dir: str, start: int = 1
     """Listings of results pages ``start..end`` from the page store, in page order, up to
     the first stored page that yields none; a page missing from the store is skipped."""
     plan = P.plan_page_range(spark, template, start, end)
-    rows = _walk_rows(spark, tables_dir, plan)
-    present = stored_plan_pages(spark, tables_dir, plan).select(F.lit(1).alias("walk"), "page")
+    # at most end - start + 1 pages: looked up in the page log once and kept
+    stored = stored_plan_pages(spark, tables_dir, plan).withColumn("search_page", F.col("page")).checkpoint(eager=True)
+    rows = parse_search_pages(stored, extra=["page"])
+    present = stored.select(F.lit(1).alias("walk"), "page")
     counts = present.join(rows.groupBy("page").agg(F.count(F.lit(1)).alias("n_listings")), "page", "left")
     counts = counts.select("walk", "page", F.coalesce("n_listings", F.lit(0)).alias("n_listings"))
     kept = P.stop_at_empty_page(counts, "walk", ["page"]).select("page")
