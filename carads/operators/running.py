@@ -16,15 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carads.session import checkpoint_root
+from carads.session import reliable_checkpoint
 
 
 def _ranged(df: DataFrame, order: Sequence[str | Column], n: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    return reliable_checkpoint(ranged)
 
 
 def running_sum(

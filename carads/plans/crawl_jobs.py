@@ -18,7 +18,7 @@ from carads.operators.merge import insert_if_absent, once_per_key
 from carads.operators.running import running_sum
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
-from carads.session import new_work_dir
+from carads.session import new_work_dir, reliable_checkpoint
 from carads.sources.page_store import cache_key, store_entries
 from carads.streaming.tables import FirstWinsTable, path_exists
 
@@ -54,7 +54,7 @@ def sequential_search_crawl(spark: SparkSession, tables_dir: str, start: int = 1
     the first stored page that yields none; a page missing from the store is skipped."""
     plan = P.plan_page_range(spark, template, start, end)
     # at most end - start + 1 pages: looked up in the page log once and kept
-    stored = stored_plan_pages(spark, tables_dir, plan).withColumn("search_page", F.col("page")).checkpoint(eager=True)
+    stored = reliable_checkpoint(stored_plan_pages(spark, tables_dir, plan).withColumn("search_page", F.col("page")))
     rows = parse_search_pages(stored, extra=["page"])
     present = stored.select(F.lit(1).alias("walk"), "page")
     counts = present.join(rows.groupBy("page").agg(F.count(F.lit(1)).alias("n_listings")), "page", "left")
@@ -134,7 +134,7 @@ class SampledCrawl:
         path = out_path or new_work_dir(self.spark, "search_table")
         target = FirstWinsTable(self.spark, path, "listing_id", SEARCH_LISTING_COLUMNS)
         target.ensure(search_store(self.spark, self.tables_dir))
-        rows = self.rows().checkpoint(eager=True)
+        rows = reliable_checkpoint(self.rows())
         n_planned = self.plan.count()
         for start in range(0, n_planned, pages_per_commit):
             marker = f"{path}/_commits/draws-{start + 1:09d}"

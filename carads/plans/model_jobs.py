@@ -9,7 +9,7 @@ from carads.operators import pricing
 from carads.operators.cleaning import clean_listings as clean
 from carads.plans.common import listing_store
 from carads.plans.detail_jobs import loaded_listings
-from carads.session import new_work_dir
+from carads.session import new_work_dir, reliable_checkpoint
 
 #: A listing asking less than this share of its fair price is flagged.
 UNDERPRICED_SHARE = 0.6
@@ -25,7 +25,7 @@ class FairPrice:
     def __init__(self, spark: SparkSession, tables_dir: str, model_path: str | None = None):
         self.spark = spark
         feats = pricing.features(loaded_listings(spark, tables_dir))
-        self.features = feats.checkpoint(eager=True)
+        self.features = reliable_checkpoint(feats)
         self.model = pricing.train(self.features)
         self.model_path = model_path or new_work_dir(spark, "fair_price_model")
         self.model.write().overwrite().save(self.model_path)

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs are written for. Time zone UTC keeps timestamps and their
 #: text forms stable; AQE re-plans joins and coalesces small shuffle partitions at run time.
@@ -62,3 +62,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, "carads", name, uuid.uuid4().hex)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it, unlike a
+    local one, so later stages never recompute (or lose) it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
