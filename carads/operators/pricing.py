@@ -43,12 +43,15 @@ def features(listings: DataFrame) -> DataFrame:
 
 
 def pipeline(reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # one indexer over all text columns: a single pass over the data to learn every vocabulary
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC + FLAGS, outputCol="features")
+    # solver "auto" solves the normal equations in one pass for up to 4096 features
+    # and switches to L-BFGS beyond that
     linear = LinearRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, onehot, assembler, linear])
+    return Pipeline(stages=[indexer, onehot, assembler, linear])
 
 
 def train(feats: DataFrame) -> PipelineModel:

@@ -122,7 +122,7 @@ class SampledCrawl:
     def counts(self, table: DataFrame) -> DataFrame:
         return table.agg(F.count(F.lit(1)).alias("unique_listings"), F.count("price_mad").alias("priced"))
 
-    def run(self, out_path: str | None = None, pages_per_commit: int = 100) -> DataFrame:
+    def run(self, out_path: str | None = None, pages_per_commit: int = 300) -> DataFrame:
         """Merge the planned pages into the search table at ``out_path``, committing
         ``pages_per_commit`` planned pages at a time, and return the table.
 

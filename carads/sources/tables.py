@@ -25,8 +25,12 @@ def read_balanced(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     are the rows dealt round-robin over ``defaultParallelism`` tasks; a large table scans
     as many tasks as it has row groups and is left as it is.
     """
-    df = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    return balanced(read_table(spark, tables_dir, name))
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over every core when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
         return df.repartition(cores)
     return df

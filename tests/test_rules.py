@@ -193,3 +193,14 @@ def test_first_and_last_write(spark):
     last = {r.listing_id: r.price_mad for r in upsert_latest(stored, batch, "listing_id", ["seq"]).collect()}
     assert first == {"s": 1, "a": 100}
     assert last == {"s": 5, "a": None}
+
+
+def test_url_list_files(spark, tmp_path):
+    """Text files are read whole, so line numbers are exact; made-up lists."""
+    (tmp_path / "a.txt").write_text("https://a.example/1\n\n# c\nhttps://a.example/2#g \r\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("  https://b.example/x", encoding="utf-8")
+    from carads.sources.url_lists import read_url_files
+
+    got = sorted((r.list_name, r.line_no, r.url) for r in read_url_list(read_url_files(spark, str(tmp_path))).collect())
+    assert got == [("a.txt", 1, "https://a.example/1"), ("a.txt", 4, "https://a.example/2"),
+                   ("b.txt", 1, "https://b.example/x")]
