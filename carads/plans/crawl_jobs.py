@@ -91,12 +91,26 @@ class SampledCrawl:
                  seed: int = P.SAMPLE_SEED):
         self.spark, self.tables_dir = spark, tables_dir
         self.plan = P.plan_page_sample(P.plan_page_range(spark, template, first, last), n, seed)
+        self._rows: DataFrame | None = None
+        self._stored: DataFrame | None = None
+
+    def stored(self) -> DataFrame:
+        """The planned pages found in the page store (at most the plan's size in pages),
+        looked up once and checkpointed."""
+        if self._stored is None:
+            found = stored_plan_pages(self.spark, self.tables_dir, self.plan).withColumn("search_page", F.col("page"))
+            self._stored = reliable_checkpoint(found)
+        return self._stored
 
     def fetch_list(self) -> DataFrame:
-        return fetch_list(self.spark, self.tables_dir, self.plan)
+        return self.plan.join(self.stored().select("page"), "page", "left_anti")
 
     def rows(self) -> DataFrame:
-        return _walk_rows(self.spark, self.tables_dir, self.plan)
+        """Parsed rows of the stored planned pages, checkpointed on first use."""
+        if self._rows is None:
+            extra = [c for c in self.plan.columns if c != "url"]
+            self._rows = reliable_checkpoint(parse_search_pages(self.stored(), extra=extra))
+        return self._rows
 
     def table(self) -> DataFrame:
         return insert_if_absent(search_store(self.spark, self.tables_dir), self.rows(), "listing_id", ["draw", "pos"])
@@ -104,7 +118,7 @@ class SampledCrawl:
     def progress(self) -> DataFrame:
         """Per stored planned page in draw order: listings, running seen and running unique."""
         rows = self.rows()
-        stored = stored_plan_pages(self.spark, self.tables_dir, self.plan).select("draw", "page")
+        stored = self.stored().select("draw", "page")
         found = rows.groupBy("draw").agg(F.count(F.lit(1)).alias("n_listings"))
         store = search_store(self.spark, self.tables_dir).select("listing_id")
         first = rows.groupBy("listing_id").agg(F.min("draw").alias("draw")).join(store, "listing_id", "left_anti")
@@ -129,12 +143,12 @@ class SampledCrawl:
         Each commit appends only listings the table lacks and then leaves a marker, so
         a crawl stopped anywhere resumes from the first unmarked chunk, and a chunk run
         twice adds nothing. The parsed rows of the planned pages (at most the plan's size
-        in pages) are checkpointed once, so chunks do not re-read the page log.
+        in pages) are checkpointed once (see :meth:`rows`), so chunks do not re-read the page log.
         """
         path = out_path or new_work_dir(self.spark, "search_table")
         target = FirstWinsTable(self.spark, path, "listing_id", SEARCH_LISTING_COLUMNS)
         target.ensure(search_store(self.spark, self.tables_dir))
-        rows = reliable_checkpoint(self.rows())
+        rows = self.rows()
         n_planned = self.plan.count()
         for start in range(0, n_planned, pages_per_commit):
             marker = f"{path}/_commits/draws-{start + 1:09d}"
@@ -152,8 +166,17 @@ def _touch(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True).close()
 
 
-def sampled_search_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SampledCrawl(spark, tables_dir).run()
+def sampled_search_crawl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the sampled crawl into ``<out_dir>/search_table`` and write its plan, fetch list,
+    progress rows and final counts beside it. Returns the search table."""
+    crawl = SampledCrawl(spark, tables_dir)
+    base = out_dir or new_work_dir(spark, "sampled_crawl")
+    crawl.plan.write.mode("overwrite").parquet(f"{base}/plan")
+    crawl.fetch_list().write.mode("overwrite").parquet(f"{base}/fetch_list")
+    table = crawl.run(f"{base}/search_table")
+    crawl.progress().write.mode("overwrite").parquet(f"{base}/progress")
+    crawl.counts(table).write.mode("overwrite").parquet(f"{base}/counts")
+    return table
 
 
 def discovered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

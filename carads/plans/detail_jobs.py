@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carads.operators import detail as D
 from carads.operators.merge import once_per_key, upsert_latest as merge_last
-from carads.plans.common import detail_rows, listing_store, pages, search_store
+from carads.plans.common import detail_rows, frontier, listing_store, pages, search_store
 from carads.plans.search_jobs import merged_search_table
 from carads.session import new_work_dir
 
@@ -88,15 +88,22 @@ def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_listings(spark, tables_dir)
 
 
-def load_detail_pages(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Upsert every detail page into the listings table and write the result.
+def load_detail_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert every detail page into the listings table and write the result to
+    ``<out_dir>/listings``, with ``stats`` (store counters) and ``yield`` (pages, ad pages,
+    storable listings) beside it. Returns the listings table.
 
-    The table is written to a fresh folder (never over its own input), so a failed
-    run leaves the previous table intact and a re-run gives the same table.
+    The table goes to a fresh folder (never over its own input), so a failed run leaves
+    the previous table intact and a re-run gives the same table.
     """
-    path = out_path or new_work_dir(spark, "listings")
-    loaded_listings(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    from carads.plans.store_jobs import store_counts
+
+    base = out_dir or new_work_dir(spark, "detail_load")
+    loaded_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/listings")
+    table = spark.read.parquet(f"{base}/listings")
+    store_counts(table, frontier(spark, tables_dir)).write.mode("overwrite").parquet(f"{base}/stats")
+    parse_yield_count(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/yield")
+    return table
 
 
 def listings_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
@@ -111,11 +118,14 @@ def listings_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-04-0
 _COMPARED = [c for c in D.LISTING_COLUMNS if c != "listing_id"]
 
 
-def listing_upsert_changes(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def listing_upsert_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Change log of one detail load: per listing from the batch, inserted, updated or
-    unchanged, with the names of the changed columns in table order."""
+    unchanged, with the names of the changed columns in table order. The loaded table
+    and the change log are written side by side (``listings``, ``changes``)."""
+    base = out_dir or new_work_dir(spark, "detail_load_changes")
+    loaded_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/listings")
     batch_ids = storable_batch(spark, tables_dir).select("listing_id").distinct()
-    after = loaded_listings(spark, tables_dir).join(batch_ids, "listing_id", "left_semi")
+    after = spark.read.parquet(f"{base}/listings").join(batch_ids, "listing_id", "left_semi")
     before = listing_store(spark, tables_dir)
     b = before.select("listing_id", F.struct(*_COMPARED).alias("old"))
     joined = after.select("listing_id", F.struct(*_COMPARED).alias("new")).join(b, "listing_id", "left")
@@ -127,10 +137,8 @@ def listing_upsert_changes(spark: SparkSession, tables_dir: str, out_path: str |
     )
     out = joined.select("listing_id", change.alias("change"),
                         F.when(F.col("old").isNotNull(), diffs).alias("changed_columns"))
-    if out_path is not None:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    out.write.mode("overwrite").parquet(f"{base}/changes")
+    return spark.read.parquet(f"{base}/changes")
 
 
 def city_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

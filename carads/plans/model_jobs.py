@@ -38,7 +38,11 @@ class FairPrice:
 
 
 def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FairPrice(spark, tables_dir).predictions()
+    """Train and save the model, write its held-out error beside it, and return the
+    predicted fair price of every listing."""
+    fp = FairPrice(spark, tables_dir)
+    fp.report().write.mode("overwrite").parquet(f"{fp.model_path}_held_out_error")
+    return fp.predictions()
 
 
 def underpriced_listings(spark: SparkSession, tables_dir: str, share: float = UNDERPRICED_SHARE) -> DataFrame:

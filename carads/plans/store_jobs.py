@@ -55,8 +55,18 @@ def fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.substring("url", 1, URL_HEAD_CHARS).alias("url_head"))
 
 
-def fetch_seed_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed URLs probed against the page store; rows with ``is_cached`` false are the fetch list."""
+def fetch_seed_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seed URLs probed against the page store; rows with ``is_cached`` false are the fetch
+    list, written to ``<out_dir>/fetch_list`` for the fetcher. Pages it downloads join the
+    page store through :func:`append_page_store`."""
+    probed = _probe_seeds(spark, tables_dir)
+    base = out_dir or new_work_dir(spark, "seed_fetch")
+    probed.filter(~F.col("is_cached")).select("list_name", "line_no", "url").write.mode("overwrite").parquet(
+        f"{base}/fetch_list")
+    return probed
+
+
+def _probe_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     urls = PS.with_cache_key(read_url_list(spark, tables_dir))
     lengths = _page_lengths(spark, tables_dir).withColumn("_hit", F.lit(True))
     j = urls.join(lengths, "cache_key", "left")
@@ -69,7 +79,7 @@ def fetch_seed_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seed URLs still to fetch: those the page store does not hold."""
-    return fetch_seed_list(spark, tables_dir).filter(~F.col("is_cached")).select("list_name", "line_no", "url")
+    return _probe_seeds(spark, tables_dir).filter(~F.col("is_cached")).select("list_name", "line_no", "url")
 
 
 def url_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,11 +124,16 @@ def updated_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.mark_fetched(registered_frontier(spark, tables_dir), fetched_urls(spark, tables_dir))
 
 
-def update_frontier(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Register batches, mark fetched URLs and write the frontier; the new-URL counts, the
-    next work list and the store counters are :func:`register_urls_count`,
-    :func:`frontier_work_list` and :func:`frontier_stats` over the same inputs."""
-    return _written(spark, updated_frontier(spark, tables_dir), "frontier", out_path)
+def update_frontier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register batches, mark fetched URLs and write the frontier, with its reports beside it:
+    ``batch_counts`` (new URLs per batch), ``work_list`` (the next 1000 pending URLs) and
+    ``stats`` (the four store counters over the written frontier). Returns the frontier."""
+    base = out_dir or new_work_dir(spark, "frontier_update")
+    front = _written(spark, updated_frontier(spark, tables_dir), "frontier", f"{base}/frontier")
+    register_urls_count(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/batch_counts")
+    FR.pending_urls(front, 1000).write.mode("overwrite").parquet(f"{base}/work_list")
+    store_counts(listing_store(spark, tables_dir), front).write.mode("overwrite").parquet(f"{base}/stats")
+    return front
 
 
 def frontier_work_list(spark: SparkSession, tables_dir: str, limit: int = 1000) -> DataFrame:
