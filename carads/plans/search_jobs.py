@@ -190,3 +190,157 @@ def approx_heavy_listings(
     return top.filter(F.col("t.count") >= F.col("n") * report_share).select(
         F.col("t.item").alias("listing_id"), F.col("t.count").cast("bigint").alias("est_sightings")
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the search-page jobs above.
+# The payload is found with RE2 after comments are removed, and the items are read with
+# DuckDB's JSON functions, so none of the Spark parsing is shared.
+
+def _jtext(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '{path}')"
+
+
+def _jfalsy(doc: str, path: str) -> str:
+    t = f"json_type({doc}, '{path}')"
+    s = _jtext(doc, path)
+    return (f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'BOOLEAN' AND {s} = 'false')"
+            f" OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({s} AS DOUBLE) = 0)"
+            f" OR ({t} = 'VARCHAR' AND {s} = '') OR ({t} = 'ARRAY' AND json_array_length({doc}, '{path}') = 0)"
+            f" OR ({t} = 'OBJECT' AND {s} = '{{}}'))")
+
+
+def _jbool(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') = 'BOOLEAN' THEN {_jtext(doc, path)} = 'true' END"
+
+
+def _jint(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({_jtext(doc, path)} AS BIGINT) END"
+
+
+def _distance(text: str) -> str:
+    from carads.functions.text import ASCII_EQUIVALENTS, DIGIT, DISTANCE_PATTERN, NON_ASCII_DIGITS
+
+    digits = (f"translate(regexp_replace(regexp_extract({text}, '{DISTANCE_PATTERN}', 1), '[^{DIGIT}]', '', 'g'), "
+              f"'{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}')")
+    return f"CASE WHEN {text} IS NOT NULL AND {text} <> '' THEN TRY_CAST(nullif({digits}, '') AS BIGINT) END"
+
+
+def _last(entries: str, name: str, field: str) -> str:
+    chosen = f"list_filter({entries}, lambda e: json_extract_string(e, '$.key') = '{name}')"
+    return f"json_extract_string({chosen}[-1], '$.{field}')"
+
+
+_PAYLOAD_RE = (
+    "<(?i:script)(?:[\\t\\n\\f\\r /][^>]*?)?[\\t\\n\\f\\r /](?i:id)[\\t\\n\\f\\r ]*=[\\t\\n\\f\\r ]*"
+    "(?:\"__NEXT_DATA__\"|''__NEXT_DATA__''|__NEXT_DATA__)[^>]*>(.*?)(?:</(?i:script)|$)"
+)
+
+SEARCH_ITEMS_CTE = f"""
+pages AS (SELECT DISTINCT seq, run_id, search_page, fetched_at, html FROM page_fetches WHERE html IS NOT NULL),
+payloads AS (
+  SELECT seq, run_id, search_page, fetched_at,
+         nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{_PAYLOAD_RE}', 1, 's'), '') AS payload
+  FROM pages),
+arrays AS (
+  SELECT seq, run_id, search_page, fetched_at,
+         json_extract(payload, '$.props.pageProps.componentProps.ads.ads') AS arr
+  FROM payloads WHERE json_valid(payload)),
+elements AS (
+  SELECT seq, run_id, search_page, fetched_at, arr, unnest(range(json_array_length(arr)::BIGINT)) AS i
+  FROM arrays WHERE json_type(arr) = 'ARRAY'),
+items AS (
+  SELECT seq, run_id, search_page, fetched_at, i::INTEGER AS pos, json_extract(arr, '$[' || i || ']') AS it
+  FROM elements),
+objects AS (
+  SELECT *, CASE WHEN json_type(it, '$.params.secondary') = 'ARRAY'
+                 THEN list_filter(CAST(json_extract(it, '$.params.secondary') AS JSON[]), lambda e: json_type(e) = 'OBJECT')
+                 ELSE []::JSON[] END AS entries,
+         CASE WHEN NOT {_jfalsy('it', '$.listId')} THEN {_jtext('it', '$.listId')}
+              WHEN NOT {_jfalsy('it', '$.id')} THEN {_jtext('it', '$.id')} ELSE '' END AS listing_id
+  FROM items WHERE json_type(it) = 'OBJECT'),
+params AS (
+  SELECT *, list_filter(entries, lambda e: json_extract_string(e, '$.key') = 'mileage_exact') AS mileage
+  FROM objects),
+search_rows AS (
+  SELECT seq, pos, run_id, listing_id,
+         coalesce({_jtext('it', '$.href')}, '') AS url, fetched_at AS scraped_at, search_page,
+         {_jtext('it', '$.subject')} AS title, {_jint('it', '$.price.value')} AS price_mad,
+         {_last('entries', 'regdate', 'value')} AS year,
+         {_distance(_last('entries', 'mileage_exact', 'fullValue'))} AS mileage_km,
+         {_last('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
+         {_last('entries', 'bv', 'value')} AS transmission, {_last('entries', 'fuel', 'value')} AS fuel,
+         {_jtext('it', '$.location')} AS city, {_jtext('it', '$.cityId')} AS city_id,
+         {_jtext('it', '$.areaId')} AS area_id, {_jtext('it', '$.seller.type')} AS seller_type,
+         {_jbool('it', '$.isShop')} AS is_shop, {_jbool('it', '$.isPremium')} AS is_premium,
+         {_jbool('it', '$.isUrgent')} AS is_urgent, {_jbool('it', '$.isHighlighted')} AS is_highlighted,
+         {_jbool('it', '$.isCarChecked')} AS is_car_checked,
+         (CASE WHEN json_type(it, '$.images') = 'ARRAY' THEN json_array_length(it, '$.images') ELSE 0 END)::INTEGER
+           AS n_photos,
+         {_jtext('it', '$.date')} AS date_text, {_jtext('it', '$.category.id')} AS category_id,
+         list_concat(CASE WHEN json_type(it, '$.price.value') IS NULL OR json_type(it, '$.price.value') = 'NULL'
+                          THEN ['no_price'] ELSE []::VARCHAR[] END,
+                     list_transform(list_filter(mileage, lambda e: ({_distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
+                                    lambda e: 'bad_mileage')) AS parse_errors
+  FROM params WHERE listing_id <> '')"""
+
+_LISTING_COLUMNS = ("listing_id, url, scraped_at, search_page, title, price_mad, year, mileage_km, mileage_text, "
+                    "transmission, fuel, city, city_id, area_id, seller_type, is_shop, is_premium, is_urgent, "
+                    "is_highlighted, is_car_checked, n_photos, date_text, category_id, parse_errors")
+
+PARSE_SEARCH_PAGES_SQL = f"WITH {SEARCH_ITEMS_CTE} SELECT seq, pos, {_LISTING_COLUMNS} FROM search_rows"
+
+ASSIGN_LISTING_ID_SQL = f"""WITH {SEARCH_ITEMS_CTE}
+SELECT seq, pos, listing_id, listing_id <> '' AS has_id FROM objects"""
+
+_MERGED_CTE = f"""{SEARCH_ITEMS_CTE},
+merged AS (
+  SELECT {_LISTING_COLUMNS} FROM search_store
+  UNION ALL
+  SELECT {_LISTING_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY seq, pos) AS rn FROM search_rows r
+    WHERE NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id)) WHERE rn = 1)"""
+
+INSERT_IF_ABSENT_SQL = f"WITH {_MERGED_CTE} SELECT * FROM merged"
+
+PRICE_COVERAGE_SQL = f"""WITH {_MERGED_CTE}
+SELECT count(*)::BIGINT AS unique_listings, count(price_mad)::BIGINT AS priced FROM merged"""
+
+LISTING_SIGHTINGS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
+SELECT listing_id, count(*)::BIGINT AS sightings, count(DISTINCT seq)::BIGINT AS pages,
+       count(DISTINCT run_id)::BIGINT AS runs, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
+       min(price_mad) AS min_price, max(price_mad) AS max_price
+FROM search_rows GROUP BY listing_id"""
+
+TOP_REPEATED_LISTINGS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, listing_id))::INTEGER AS rank, listing_id,
+       count(*)::BIGINT AS sightings
+FROM search_rows GROUP BY listing_id ORDER BY rank LIMIT 20"""
+
+SEARCH_PRICE_CHANGES_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+priced AS (
+  SELECT listing_id, scraped_at, seq, pos, price_mad,
+         lag(price_mad) OVER (PARTITION BY listing_id ORDER BY scraped_at, seq, pos) AS old_price
+  FROM search_rows WHERE price_mad IS NOT NULL)
+SELECT listing_id, scraped_at AS changed_at, seq, pos, old_price, price_mad AS new_price
+FROM priced WHERE old_price IS NOT NULL AND old_price <> price_mad"""
+
+NEW_LISTINGS_PER_DAY_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+firsts AS (
+  SELECT listing_id, min(scraped_at) AS first FROM search_rows r
+  WHERE NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id) GROUP BY listing_id),
+days AS (SELECT CAST(timezone('UTC', first) AS DATE) AS day, count(*) AS n FROM firsts GROUP BY 1)
+SELECT day, n::BIGINT AS new_listings, (sum(n) OVER (ORDER BY day))::BIGINT AS running_total FROM days"""
+
+PIVOT_SEARCH_PARAMS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
+SELECT seq, pos, {_last('entries', 'regdate', 'value')} AS year,
+       {_last('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
+       {_last('entries', 'bv', 'value')} AS transmission, {_last('entries', 'fuel', 'value')} AS fuel
+FROM objects"""
+
+FLAG_PARSE_ERRORS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
+SELECT seq, pos,
+       list_concat(CASE WHEN json_type(it, '$.price.value') IS NULL OR json_type(it, '$.price.value') = 'NULL'
+                        THEN ['no_price'] ELSE []::VARCHAR[] END,
+                   list_transform(list_filter(mileage, lambda e: ({_distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
+                                  lambda e: 'bad_mileage')) AS parse_errors
+FROM params"""

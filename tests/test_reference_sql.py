@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from helpers import assert_same_rows, norm, rows_of
 
-from carads.plans import detail_jobs, quality_jobs, store_jobs
+from carads.plans import detail_jobs, quality_jobs, search_jobs, store_jobs
 
 CASES = {
     "read_url_list": (store_jobs.read_url_list, store_jobs.READ_URL_LIST_SQL),
@@ -51,3 +51,27 @@ def test_job_matches_sql(spark, tables, name):
     assert [c.lower() for c in rel.columns] == got_df.columns
     want = [tuple(norm(v) for v in r) for r in rel.fetchall()]
     assert_same_rows(got, want, name)
+
+
+SEARCH_CASES = {
+    "parse_search_pages": (search_jobs.parse_search_pages, search_jobs.PARSE_SEARCH_PAGES_SQL),
+    "assign_listing_id": (search_jobs.assign_listing_id, search_jobs.ASSIGN_LISTING_ID_SQL),
+    "insert_if_absent": (search_jobs.insert_if_absent, search_jobs.INSERT_IF_ABSENT_SQL),
+    "price_coverage": (search_jobs.price_coverage, search_jobs.PRICE_COVERAGE_SQL),
+    "listing_sightings": (search_jobs.listing_sightings, search_jobs.LISTING_SIGHTINGS_SQL),
+    "top_repeated_listings": (search_jobs.top_repeated_listings, search_jobs.TOP_REPEATED_LISTINGS_SQL),
+    "search_price_changes": (search_jobs.search_price_changes, search_jobs.SEARCH_PRICE_CHANGES_SQL),
+    "new_listings_per_day": (search_jobs.new_listings_per_day, search_jobs.NEW_LISTINGS_PER_DAY_SQL),
+    "pivot_search_params": (search_jobs.pivot_search_params, search_jobs.PIVOT_SEARCH_PARAMS_SQL),
+    "flag_parse_errors": (search_jobs.flag_parse_errors, search_jobs.FLAG_PARSE_ERRORS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SEARCH_CASES))
+def test_search_job_matches_sql(spark, tables, name):
+    job, sql = SEARCH_CASES[name]
+    got_df = job(spark, tables)
+    rel = duck(tables).sql(sql)
+    assert [c.lower() for c in rel.columns] == got_df.columns
+    want = [tuple(norm(v) for v in r) for r in rel.fetchall()]
+    assert_same_rows(rows_of(got_df), want, name)
