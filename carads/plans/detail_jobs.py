@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from carads.operators import detail as D
 from carads.operators.merge import once_per_key, upsert_latest as merge_last
 from carads.plans.common import detail_rows, frontier, listing_store, pages, search_store
+from carads.functions.text import PHONE_PATTERN
 from carads.plans.search_jobs import merged_search_table
+from carads.plans.sql_snippets import PAYLOAD_RE, jbool, jfalsy, jint, jtext
+from carads.plans.sql_snippets import strip_ws as sql_strip
 from carads.session import new_work_dir
 
 
@@ -239,3 +242,108 @@ SELECT listing_id, url, strftime(timezone('UTC', scraped_at), '%Y-%m-%dT%H:%M:%S
        n_photos, to_json(equipment) AS equipment, to_json(parse_errors) AS parse_errors
 FROM listing_store
 """
+
+
+# Reference SQL (DuckDB) for the detail-page jobs: RE2 payload match, the entity map read as a
+# MAP (keys in document order), pointers followed with map lookups.
+_PAGES_CTE = f"""
+pages AS (SELECT DISTINCT seq, url, fetched_at, html FROM page_fetches WHERE html IS NOT NULL),
+payloads AS (
+  SELECT seq, url, fetched_at,
+         nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{PAYLOAD_RE}', 1, 's'), '') AS payload
+  FROM pages),
+maps AS (
+  SELECT seq, url, fetched_at, CAST(json_extract(payload, '$.props.pageProps.apolloState') AS MAP(VARCHAR, JSON)) AS ents
+  FROM payloads
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.apolloState') = 'OBJECT'),
+roots AS (
+  SELECT *, CAST(ents['ROOT_QUERY'] AS MAP(VARCHAR, JSON)) AS root FROM maps
+  WHERE json_type(ents['ROOT_QUERY']) = 'OBJECT'),
+candidates AS (
+  SELECT *, json_extract(root[list_filter(map_keys(root), lambda k: contains(k, 'getPublishedAd'))[1]], '$.ad') AS cand
+  FROM roots),
+resolved AS (
+  SELECT seq, url, fetched_at, ents,
+         CASE WHEN json_extract(cand, '$.__ref') IS NOT NULL
+              THEN CASE WHEN json_type(cand, '$.__ref') = 'VARCHAR' THEN ents[json_extract_string(cand, '$.__ref')] END
+              ELSE cand END AS ad
+  FROM candidates),
+ads AS (
+  SELECT * FROM resolved WHERE json_type(ad) = 'OBJECT' AND ad::VARCHAR <> '{{}}'),
+ad_params AS (
+  SELECT *,
+    list_filter(list_concat(
+      CASE WHEN json_type(ad, '$.params.primary') = 'ARRAY' THEN CAST(json_extract(ad, '$.params.primary') AS JSON[]) ELSE []::JSON[] END,
+      CASE WHEN json_type(ad, '$.params.secondary') = 'ARRAY' THEN CAST(json_extract(ad, '$.params.secondary') AS JSON[]) ELSE []::JSON[] END),
+      lambda e: json_type(e) = 'OBJECT' AND json_extract(e, '$.id') IS NOT NULL) AS entries,
+    CASE WHEN json_type(ad, '$.params.extra') = 'ARRAY'
+         THEN list_filter(CAST(json_extract(ad, '$.params.extra') AS JSON[]), lambda e: json_type(e) = 'OBJECT' AND NOT ({jfalsy('e', '$.booleanValue')}))
+         ELSE []::JSON[] END AS options
+  FROM ads)"""
+
+
+def _param(entries: str, pid: str) -> str:
+    e = f"list_filter({entries}, lambda e: json_extract_string(e, '$.id') = '{pid}')[-1]"
+    return (f"CASE WHEN json_type({e}, '$.textValue') IS NULL OR json_type({e}, '$.textValue') = 'NULL' "
+            f"THEN json_extract({e}, '$.numericValue') ELSE json_extract({e}, '$.textValue') END")
+
+
+def _ref_name(node: str) -> str:
+    target = (f"CASE WHEN json_extract({node}, '$.__ref') IS NOT NULL THEN CASE WHEN json_type({node}, '$.__ref') = 'VARCHAR' "
+              f"THEN ents[json_extract_string({node}, '$.__ref')] END ELSE {node} END")
+    return f"json_extract_string({target}, '$.name')"
+
+
+_MILEAGE = _param("entries", "mileage_exact")
+_DETAIL_SELECT = f"""
+  seq, CASE WHEN NOT {jfalsy('ad', '$.listId')} THEN {jtext('ad', '$.listId')}
+            WHEN NOT {jfalsy('ad', '$.adId')} THEN {jtext('ad', '$.adId')} ELSE '' END AS listing_id,
+  url, fetched_at AS scraped_at, {jtext('ad', '$.title')} AS title,
+  CASE WHEN {jtext('ad', '$.description')} <> ''
+       THEN regexp_replace({jtext('ad', '$.description')}, '{PHONE_PATTERN}', '[PHONE]', 'g') END AS description,
+  {jint('ad', '$.price.withoutCurrency')} AS price_mad, {jtext('ad', '$.price.withCurrency')} AS price_text,
+  {", ".join(f"json_extract_string({_param('entries', pid)}, '$') AS {col}" for col, pid in D.DETAIL_PARAM_NAMES.items() if col in ("brand", "model", "year"))},
+  CASE WHEN json_type({_MILEAGE}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string({_MILEAGE}, '$') AS DOUBLE)
+       WHEN json_type({_MILEAGE}) = 'VARCHAR' AND regexp_full_match(json_extract_string({_MILEAGE}, '$'), '[+-]?[0-9]+(\\.[0-9]+)?')
+       THEN CAST(json_extract_string({_MILEAGE}, '$') AS DOUBLE) END AS mileage_raw,
+  json_extract_string(list_filter(entries, lambda e: json_extract_string(e, '$.id') = 'mileage_exact')[-1], '$.unit') AS mileage_unit,
+  {", ".join(f"json_extract_string({_param('entries', pid)}, '$') AS {col}" for col, pid in D.DETAIL_PARAM_NAMES.items() if col not in ("brand", "model", "year"))},
+  {_ref_name("json_extract(ad, '$.location.city')")} AS city, {_ref_name("json_extract(ad, '$.location.area')")} AS area,
+  {jtext('ad', '$.sellerType')} AS seller_type, {jint('ad', '$.seller.numberOfActiveAds')} AS seller_active_ads,
+  {jbool('ad', '$.isPremium')} AS is_premium, {jbool('ad', '$.isUrgent')} AS is_urgent,
+  {jtext('ad', '$.listTime')} AS list_time,
+  (CASE WHEN json_type(ad, '$.media.images') = 'ARRAY' AND json_array_length(ad, '$.media.images') > 0
+        THEN json_array_length(ad, '$.media.images')
+        WHEN NOT {jfalsy('ad', '$.media.defaultImage')} THEN 1 ELSE 0 END)::INTEGER AS n_photos,
+  CASE WHEN len(options) > 0 THEN list_transform(options, lambda e: json_extract_string(e, '$.id')) END AS equipment,
+  list_concat(CASE WHEN json_type(ad, '$.price.withoutCurrency') IS NULL OR json_type(ad, '$.price.withoutCurrency') = 'NULL'
+                   THEN ['no_price'] ELSE []::VARCHAR[] END,
+              CASE WHEN json_type({_MILEAGE}) IS NULL OR json_type({_MILEAGE}) = 'NULL'
+                   THEN ['no_mileage'] ELSE []::VARCHAR[] END) AS parse_errors"""
+
+PARSE_DETAIL_PAGES_SQL = f"WITH {_PAGES_CTE} SELECT {_DETAIL_SELECT} FROM ad_params"
+
+_LOADED_CTE = f"""{_PAGES_CTE},
+detail_rows AS (SELECT {_DETAIL_SELECT} FROM ad_params),
+loaded AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {", ".join(D.LISTING_COLUMNS)}, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC, seq DESC) AS rn
+    FROM detail_rows WHERE listing_id <> '') WHERE rn = 1
+  UNION ALL
+  SELECT {", ".join(D.LISTING_COLUMNS)} FROM listing_store s
+  WHERE NOT EXISTS (SELECT 1 FROM detail_rows r WHERE r.listing_id = s.listing_id AND r.listing_id <> ''))"""
+
+UPSERT_LATEST_SQL = f"WITH {_LOADED_CTE} SELECT * FROM loaded"
+
+CITY_LISTING_COUNTS_SQL = f"""WITH {_LOADED_CTE}
+SELECT city, count(*)::BIGINT AS listings, count(price_mad)::BIGINT AS priced, avg(price_mad)::DOUBLE AS avg_price
+FROM loaded GROUP BY city"""
+
+EQUIPMENT_COUNTS_SQL = f"""WITH {_LOADED_CTE},
+options AS (SELECT listing_id, unnest(list_distinct(equipment)) AS option FROM loaded)
+SELECT option, count(*)::BIGINT AS listings FROM options WHERE option IS NOT NULL GROUP BY option"""
+
+PRICE_STATS_BY_MODEL_SQL = f"""WITH {_LOADED_CTE}
+SELECT lower({sql_strip('brand')}) AS brand_key, lower({sql_strip('model')}) AS model_key, year,
+       count(*)::BIGINT AS n, min(price_mad) AS min_price, max(price_mad) AS max_price, avg(price_mad)::DOUBLE AS avg_price
+FROM loaded WHERE price_mad IS NOT NULL GROUP BY ALL"""

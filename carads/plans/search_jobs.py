@@ -16,6 +16,7 @@ from carads.operators.merge import insert_if_absent as merge_first, once_per_key
 from carads.operators.running import running_sum, with_previous
 from carads.operators.pages import with_payload
 from carads.plans.common import pages, search_rows, search_store
+from carads.plans.sql_snippets import PAYLOAD_RE, distance, jbool, jfalsy, jint, jtext, last_entry
 
 
 def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def pivot_search_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def parse_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsedistance(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = S.mileage_entries(pages(spark, tables_dir))
     return once_per_key(rows, ["seq", "pos", "entry_no"]).select(
         "seq", F.col("pos").cast("int"), F.col("entry_no").cast("int"), "mileage_text", "mileage_km"
@@ -196,50 +197,11 @@ def approx_heavy_listings(
 # The payload is found with RE2 after comments are removed, and the items are read with
 # DuckDB's JSON functions, so none of the Spark parsing is shared.
 
-def _jtext(doc: str, path: str) -> str:
-    return f"json_extract_string({doc}, '{path}')"
-
-
-def _jfalsy(doc: str, path: str) -> str:
-    t = f"json_type({doc}, '{path}')"
-    s = _jtext(doc, path)
-    return (f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'BOOLEAN' AND {s} = 'false')"
-            f" OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({s} AS DOUBLE) = 0)"
-            f" OR ({t} = 'VARCHAR' AND {s} = '') OR ({t} = 'ARRAY' AND json_array_length({doc}, '{path}') = 0)"
-            f" OR ({t} = 'OBJECT' AND {s} = '{{}}'))")
-
-
-def _jbool(doc: str, path: str) -> str:
-    return f"CASE WHEN json_type({doc}, '{path}') = 'BOOLEAN' THEN {_jtext(doc, path)} = 'true' END"
-
-
-def _jint(doc: str, path: str) -> str:
-    return f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({_jtext(doc, path)} AS BIGINT) END"
-
-
-def _distance(text: str) -> str:
-    from carads.functions.text import ASCII_EQUIVALENTS, DIGIT, DISTANCE_PATTERN, NON_ASCII_DIGITS
-
-    digits = (f"translate(regexp_replace(regexp_extract({text}, '{DISTANCE_PATTERN}', 1), '[^{DIGIT}]', '', 'g'), "
-              f"'{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}')")
-    return f"CASE WHEN {text} IS NOT NULL AND {text} <> '' THEN TRY_CAST(nullif({digits}, '') AS BIGINT) END"
-
-
-def _last(entries: str, name: str, field: str) -> str:
-    chosen = f"list_filter({entries}, lambda e: json_extract_string(e, '$.key') = '{name}')"
-    return f"json_extract_string({chosen}[-1], '$.{field}')"
-
-
-_PAYLOAD_RE = (
-    "<(?i:script)(?:[\\t\\n\\f\\r /][^>]*?)?[\\t\\n\\f\\r /](?i:id)[\\t\\n\\f\\r ]*=[\\t\\n\\f\\r ]*"
-    "(?:\"__NEXT_DATA__\"|''__NEXT_DATA__''|__NEXT_DATA__)[^>]*>(.*?)(?:</(?i:script)|$)"
-)
-
 SEARCH_ITEMS_CTE = f"""
 pages AS (SELECT DISTINCT seq, run_id, search_page, fetched_at, html FROM page_fetches WHERE html IS NOT NULL),
 payloads AS (
   SELECT seq, run_id, search_page, fetched_at,
-         nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{_PAYLOAD_RE}', 1, 's'), '') AS payload
+         nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{PAYLOAD_RE}', 1, 's'), '') AS payload
   FROM pages),
 arrays AS (
   SELECT seq, run_id, search_page, fetched_at,
@@ -255,31 +217,31 @@ objects AS (
   SELECT *, CASE WHEN json_type(it, '$.params.secondary') = 'ARRAY'
                  THEN list_filter(CAST(json_extract(it, '$.params.secondary') AS JSON[]), lambda e: json_type(e) = 'OBJECT')
                  ELSE []::JSON[] END AS entries,
-         CASE WHEN NOT {_jfalsy('it', '$.listId')} THEN {_jtext('it', '$.listId')}
-              WHEN NOT {_jfalsy('it', '$.id')} THEN {_jtext('it', '$.id')} ELSE '' END AS listing_id
+         CASE WHEN NOT {jfalsy('it', '$.listId')} THEN {jtext('it', '$.listId')}
+              WHEN NOT {jfalsy('it', '$.id')} THEN {jtext('it', '$.id')} ELSE '' END AS listing_id
   FROM items WHERE json_type(it) = 'OBJECT'),
 params AS (
   SELECT *, list_filter(entries, lambda e: json_extract_string(e, '$.key') = 'mileage_exact') AS mileage
   FROM objects),
 search_rows AS (
   SELECT seq, pos, run_id, listing_id,
-         coalesce({_jtext('it', '$.href')}, '') AS url, fetched_at AS scraped_at, search_page,
-         {_jtext('it', '$.subject')} AS title, {_jint('it', '$.price.value')} AS price_mad,
-         {_last('entries', 'regdate', 'value')} AS year,
-         {_distance(_last('entries', 'mileage_exact', 'fullValue'))} AS mileage_km,
-         {_last('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
-         {_last('entries', 'bv', 'value')} AS transmission, {_last('entries', 'fuel', 'value')} AS fuel,
-         {_jtext('it', '$.location')} AS city, {_jtext('it', '$.cityId')} AS city_id,
-         {_jtext('it', '$.areaId')} AS area_id, {_jtext('it', '$.seller.type')} AS seller_type,
-         {_jbool('it', '$.isShop')} AS is_shop, {_jbool('it', '$.isPremium')} AS is_premium,
-         {_jbool('it', '$.isUrgent')} AS is_urgent, {_jbool('it', '$.isHighlighted')} AS is_highlighted,
-         {_jbool('it', '$.isCarChecked')} AS is_car_checked,
+         coalesce({jtext('it', '$.href')}, '') AS url, fetched_at AS scraped_at, search_page,
+         {jtext('it', '$.subject')} AS title, {jint('it', '$.price.value')} AS price_mad,
+         {last_entry('entries', 'regdate', 'value')} AS year,
+         {distance(last_entry('entries', 'mileage_exact', 'fullValue'))} AS mileage_km,
+         {last_entry('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
+         {last_entry('entries', 'bv', 'value')} AS transmission, {last_entry('entries', 'fuel', 'value')} AS fuel,
+         {jtext('it', '$.location')} AS city, {jtext('it', '$.cityId')} AS city_id,
+         {jtext('it', '$.areaId')} AS area_id, {jtext('it', '$.seller.type')} AS seller_type,
+         {jbool('it', '$.isShop')} AS is_shop, {jbool('it', '$.isPremium')} AS is_premium,
+         {jbool('it', '$.isUrgent')} AS is_urgent, {jbool('it', '$.isHighlighted')} AS is_highlighted,
+         {jbool('it', '$.isCarChecked')} AS is_car_checked,
          (CASE WHEN json_type(it, '$.images') = 'ARRAY' THEN json_array_length(it, '$.images') ELSE 0 END)::INTEGER
            AS n_photos,
-         {_jtext('it', '$.date')} AS date_text, {_jtext('it', '$.category.id')} AS category_id,
+         {jtext('it', '$.date')} AS date_text, {jtext('it', '$.category.id')} AS category_id,
          list_concat(CASE WHEN json_type(it, '$.price.value') IS NULL OR json_type(it, '$.price.value') = 'NULL'
                           THEN ['no_price'] ELSE []::VARCHAR[] END,
-                     list_transform(list_filter(mileage, lambda e: ({_distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
+                     list_transform(list_filter(mileage, lambda e: ({distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
                                     lambda e: 'bad_mileage')) AS parse_errors
   FROM params WHERE listing_id <> '')"""
 
@@ -332,15 +294,15 @@ days AS (SELECT CAST(timezone('UTC', first) AS DATE) AS day, count(*) AS n FROM
 SELECT day, n::BIGINT AS new_listings, (sum(n) OVER (ORDER BY day))::BIGINT AS running_total FROM days"""
 
 PIVOT_SEARCH_PARAMS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
-SELECT seq, pos, {_last('entries', 'regdate', 'value')} AS year,
-       {_last('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
-       {_last('entries', 'bv', 'value')} AS transmission, {_last('entries', 'fuel', 'value')} AS fuel
+SELECT seq, pos, {last_entry('entries', 'regdate', 'value')} AS year,
+       {last_entry('entries', 'mileage_exact', 'fullValue')} AS mileage_text,
+       {last_entry('entries', 'bv', 'value')} AS transmission, {last_entry('entries', 'fuel', 'value')} AS fuel
 FROM objects"""
 
 FLAG_PARSE_ERRORS_SQL = f"""WITH {SEARCH_ITEMS_CTE}
 SELECT seq, pos,
        list_concat(CASE WHEN json_type(it, '$.price.value') IS NULL OR json_type(it, '$.price.value') = 'NULL'
                         THEN ['no_price'] ELSE []::VARCHAR[] END,
-                   list_transform(list_filter(mileage, lambda e: ({_distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
+                   list_transform(list_filter(mileage, lambda e: ({distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
                                   lambda e: 'bad_mileage')) AS parse_errors
 FROM params"""

@@ -64,6 +64,11 @@ SEARCH_CASES = {
     "new_listings_per_day": (search_jobs.new_listings_per_day, search_jobs.NEW_LISTINGS_PER_DAY_SQL),
     "pivot_search_params": (search_jobs.pivot_search_params, search_jobs.PIVOT_SEARCH_PARAMS_SQL),
     "flag_parse_errors": (search_jobs.flag_parse_errors, search_jobs.FLAG_PARSE_ERRORS_SQL),
+    "parse_detail_pages": (detail_jobs.parse_detail_pages, detail_jobs.PARSE_DETAIL_PAGES_SQL),
+    "upsert_latest": (detail_jobs.upsert_latest, detail_jobs.UPSERT_LATEST_SQL),
+    "city_listing_counts": (detail_jobs.city_listing_counts, detail_jobs.CITY_LISTING_COUNTS_SQL),
+    "equipment_counts": (detail_jobs.equipment_counts, detail_jobs.EQUIPMENT_COUNTS_SQL),
+    "price_stats_by_model": (detail_jobs.price_stats_by_model, detail_jobs.PRICE_STATS_BY_MODEL_SQL),
 }
 
 
