@@ -11,7 +11,7 @@ from carads.operators import detail as D
 from carads.operators.merge import once_per_key, upsert_latest as merge_last
 from carads.plans.common import detail_rows, frontier, listing_store, pages, search_store
 from carads.functions.text import PHONE_PATTERN
-from carads.plans.search_jobs import merged_search_table
+from carads.plans.search_jobs import INSERT_IF_ABSENT_SQL, merged_search_table
 from carads.plans.sql_snippets import PAYLOAD_RE, jbool, jfalsy, jint, jtext
 from carads.plans.sql_snippets import strip_ws as sql_strip
 from carads.session import new_work_dir
@@ -347,3 +347,37 @@ PRICE_STATS_BY_MODEL_SQL = f"""WITH {_LOADED_CTE}
 SELECT lower({sql_strip('brand')}) AS brand_key, lower({sql_strip('model')}) AS model_key, year,
        count(*)::BIGINT AS n, min(price_mad) AS min_price, max(price_mad) AS max_price, avg(price_mad)::DOUBLE AS avg_price
 FROM loaded WHERE price_mad IS NOT NULL GROUP BY ALL"""
+
+_STEP_COLUMNS = {
+    "resolve_refs": ["city", "area", "seller_active_ads"],
+    "pivot_detail_params": [*D.DETAIL_PARAM_NAMES, "mileage_raw", "mileage_unit"],
+    "collect_equipment": ["equipment"],
+    "count_photos": ["n_photos"],
+    "redact_phones": ["description"],
+}
+RESOLVE_REFS_SQL, PIVOT_DETAIL_PARAMS_SQL, COLLECT_EQUIPMENT_SQL, COUNT_PHOTOS_SQL, REDACT_PHONES_SQL = (
+    f"WITH {_PAGES_CTE}, detail_rows AS (SELECT {_DETAIL_SELECT} FROM ad_params) "
+    f"SELECT seq, {', '.join(cols)} FROM detail_rows"
+    for cols in _STEP_COLUMNS.values()
+)
+
+LISTINGS_AS_OF_SQL = UPSERT_LATEST_SQL.replace(
+    "FROM page_fetches WHERE html IS NOT NULL",
+    "FROM page_fetches WHERE html IS NOT NULL AND fetched_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'", 1)
+
+PARSE_YIELD_SQL = f"""WITH {_PAGES_CTE},
+every_page AS (SELECT DISTINCT seq, url FROM page_fetches),
+found AS (SELECT {_DETAIL_SELECT} FROM ad_params)
+SELECT p.seq, p.url, f.seq IS NOT NULL AS is_ad, f.listing_id,
+       coalesce(f.listing_id <> '', false) AS storable
+FROM every_page p LEFT JOIN found f USING (seq)"""
+
+PARSE_YIELD_COUNT_SQL = f"""WITH y AS ({PARSE_YIELD_SQL})
+SELECT count(*)::BIGINT AS pages, count(*) FILTER (WHERE is_ad)::BIGINT AS parsed,
+       count(*) FILTER (WHERE storable)::BIGINT AS storable FROM y"""
+
+MATCH_SEARCH_TO_DETAIL_SQL = f"""WITH {_LOADED_CTE}, s AS ({INSERT_IF_ABSENT_SQL})
+SELECT coalesce(s.listing_id, d.listing_id) AS listing_id, s.listing_id IS NOT NULL AS in_search,
+       d.listing_id IS NOT NULL AS in_detail, s.price_mad AS search_price, d.price_mad AS detail_price,
+       CASE WHEN s.price_mad IS NOT NULL AND d.price_mad IS NOT NULL THEN s.price_mad <> d.price_mad END AS price_differs
+FROM s FULL OUTER JOIN loaded d ON s.listing_id = d.listing_id"""

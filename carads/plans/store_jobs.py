@@ -250,3 +250,19 @@ SELECT (SELECT count(*) FROM listing_store)::BIGINT AS listings,
        (SELECT count(*) FROM frontier)::BIGINT AS urls_known,
        (SELECT count(*) FILTER (WHERE NOT fetched) FROM frontier)::BIGINT AS urls_pending
 """
+
+SEED_FETCH_LIST_SQL = f"""WITH f AS ({FETCH_SEED_LIST_SQL}) SELECT list_name, line_no, url FROM f WHERE NOT is_cached"""
+
+FRONTIER_WORK_LIST_SQL = f"""
+WITH {_REGISTERED_CTE}, updated AS ({_MARK} FROM registered r)
+SELECT (row_number() OVER (ORDER BY discovered NULLS FIRST, url))::INTEGER AS rank, url, discovered
+FROM updated WHERE NOT fetched ORDER BY rank LIMIT 1000
+"""
+
+FRONTIER_STATS_SQL = f"""
+WITH {_REGISTERED_CTE}, updated AS ({_MARK} FROM registered r)
+SELECT (SELECT count(*) FROM listing_store)::BIGINT AS listings,
+       (SELECT count(price_mad) FROM listing_store)::BIGINT AS with_price,
+       (SELECT count(*) FROM updated)::BIGINT AS urls_known,
+       (SELECT count(*) FILTER (WHERE NOT fetched) FROM updated)::BIGINT AS urls_pending
+"""

@@ -69,6 +69,18 @@ SEARCH_CASES = {
     "city_listing_counts": (detail_jobs.city_listing_counts, detail_jobs.CITY_LISTING_COUNTS_SQL),
     "equipment_counts": (detail_jobs.equipment_counts, detail_jobs.EQUIPMENT_COUNTS_SQL),
     "price_stats_by_model": (detail_jobs.price_stats_by_model, detail_jobs.PRICE_STATS_BY_MODEL_SQL),
+    "resolve_refs": (detail_jobs.resolve_refs, detail_jobs.RESOLVE_REFS_SQL),
+    "pivot_detail_params": (detail_jobs.pivot_detail_params, detail_jobs.PIVOT_DETAIL_PARAMS_SQL),
+    "collect_equipment": (detail_jobs.collect_equipment, detail_jobs.COLLECT_EQUIPMENT_SQL),
+    "count_photos": (detail_jobs.count_photos, detail_jobs.COUNT_PHOTOS_SQL),
+    "redact_phones": (detail_jobs.redact_phones, detail_jobs.REDACT_PHONES_SQL),
+    "listings_as_of": (detail_jobs.listings_as_of, detail_jobs.LISTINGS_AS_OF_SQL),
+    "parse_yield": (detail_jobs.parse_yield, detail_jobs.PARSE_YIELD_SQL),
+    "parse_yield_count": (detail_jobs.parse_yield_count, detail_jobs.PARSE_YIELD_COUNT_SQL),
+    "match_search_to_detail": (detail_jobs.match_search_to_detail, detail_jobs.MATCH_SEARCH_TO_DETAIL_SQL),
+    "seed_fetch_list": (store_jobs.seed_fetch_list, store_jobs.SEED_FETCH_LIST_SQL),
+    "frontier_work_list": (store_jobs.frontier_work_list, store_jobs.FRONTIER_WORK_LIST_SQL),
+    "frontier_stats": (store_jobs.frontier_stats, store_jobs.FRONTIER_STATS_SQL),
 }
 
 
