@@ -18,6 +18,7 @@ from carads.operators.merge import insert_if_absent, once_per_key
 from carads.operators.running import running_sum
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
+from carads.plans.search_jobs import SEARCH_ITEMS_CTE
 from carads.session import new_work_dir, reliable_checkpoint
 from carads.sources.page_store import cache_key, store_entries
 from carads.streaming.tables import FirstWinsTable, path_exists
@@ -205,3 +206,16 @@ def sampled_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_crawl_fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned pages of the sampled crawl that the page store lacks."""
     return SampledCrawl(spark, tables_dir).fetch_list()
+
+STOP_AT_EMPTY_PAGE_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+seq_pages AS (SELECT DISTINCT seq, run_id, search_page FROM page_fetches
+              WHERE run_kind = 'sequential' AND html IS NOT NULL),
+counts AS (SELECT p.seq, p.run_id, p.search_page, count(r.seq) AS n
+           FROM seq_pages p LEFT JOIN search_rows r ON r.seq = p.seq GROUP BY p.seq, p.run_id, p.search_page),
+stops AS (SELECT run_id, search_page AS stop_page, seq AS stop_seq FROM (
+            SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY search_page, seq) AS rn FROM counts WHERE n = 0)
+          WHERE rn = 1),
+kept AS (SELECT c.seq FROM counts c LEFT JOIN stops s ON s.run_id = c.run_id
+         WHERE s.run_id IS NULL OR c.search_page < s.stop_page OR (c.search_page = s.stop_page AND c.seq < s.stop_seq))
+SELECT r.run_id, r.seq, r.pos, r.listing_id, r.search_page, r.url, r.price_mad, r.parse_errors
+FROM search_rows r JOIN kept k ON k.seq = r.seq"""

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carads.functions.text import PHONE_PATTERN
 from carads.operators import detail as D
 from carads.operators.merge import once_per_key, upsert_latest as merge_last
 from carads.plans.common import detail_rows, frontier, listing_store, pages, search_store
-from carads.functions.text import PHONE_PATTERN
 from carads.plans.search_jobs import INSERT_IF_ABSENT_SQL, merged_search_table
 from carads.plans.sql_snippets import PAYLOAD_RE, jbool, jfalsy, jint, jtext
 from carads.plans.sql_snippets import strip_ws as sql_strip
@@ -246,7 +246,7 @@ FROM listing_store
 
 # Reference SQL (DuckDB) for the detail-page jobs: RE2 payload match, the entity map read as a
 # MAP (keys in document order), pointers followed with map lookups.
-_PAGES_CTE = f"""
+DETAIL_PAGES_CTE = f"""
 pages AS (SELECT DISTINCT seq, url, fetched_at, html FROM page_fetches WHERE html IS NOT NULL),
 payloads AS (
   SELECT seq, url, fetched_at,
@@ -295,7 +295,7 @@ def _ref_name(node: str) -> str:
 
 
 _MILEAGE = _param("entries", "mileage_exact")
-_DETAIL_SELECT = f"""
+DETAIL_SELECT = f"""
   seq, CASE WHEN NOT {jfalsy('ad', '$.listId')} THEN {jtext('ad', '$.listId')}
             WHEN NOT {jfalsy('ad', '$.adId')} THEN {jtext('ad', '$.adId')} ELSE '' END AS listing_id,
   url, fetched_at AS scraped_at, {jtext('ad', '$.title')} AS title,
@@ -321,10 +321,10 @@ _DETAIL_SELECT = f"""
               CASE WHEN json_type({_MILEAGE}) IS NULL OR json_type({_MILEAGE}) = 'NULL'
                    THEN ['no_mileage'] ELSE []::VARCHAR[] END) AS parse_errors"""
 
-PARSE_DETAIL_PAGES_SQL = f"WITH {_PAGES_CTE} SELECT {_DETAIL_SELECT} FROM ad_params"
+PARSE_DETAIL_PAGES_SQL = f"WITH {DETAIL_PAGES_CTE} SELECT {DETAIL_SELECT} FROM ad_params"
 
-_LOADED_CTE = f"""{_PAGES_CTE},
-detail_rows AS (SELECT {_DETAIL_SELECT} FROM ad_params),
+_LOADED_CTE = f"""{DETAIL_PAGES_CTE},
+detail_rows AS (SELECT {DETAIL_SELECT} FROM ad_params),
 loaded AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT {", ".join(D.LISTING_COLUMNS)}, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC, seq DESC) AS rn
@@ -356,7 +356,7 @@ _STEP_COLUMNS = {
     "redact_phones": ["description"],
 }
 RESOLVE_REFS_SQL, PIVOT_DETAIL_PARAMS_SQL, COLLECT_EQUIPMENT_SQL, COUNT_PHOTOS_SQL, REDACT_PHONES_SQL = (
-    f"WITH {_PAGES_CTE}, detail_rows AS (SELECT {_DETAIL_SELECT} FROM ad_params) "
+    f"WITH {DETAIL_PAGES_CTE}, detail_rows AS (SELECT {DETAIL_SELECT} FROM ad_params) "
     f"SELECT seq, {', '.join(cols)} FROM detail_rows"
     for cols in _STEP_COLUMNS.values()
 )
@@ -365,9 +365,9 @@ LISTINGS_AS_OF_SQL = UPSERT_LATEST_SQL.replace(
     "FROM page_fetches WHERE html IS NOT NULL",
     "FROM page_fetches WHERE html IS NOT NULL AND fetched_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'", 1)
 
-PARSE_YIELD_SQL = f"""WITH {_PAGES_CTE},
+PARSE_YIELD_SQL = f"""WITH {DETAIL_PAGES_CTE},
 every_page AS (SELECT DISTINCT seq, url FROM page_fetches),
-found AS (SELECT {_DETAIL_SELECT} FROM ad_params)
+found AS (SELECT {DETAIL_SELECT} FROM ad_params)
 SELECT p.seq, p.url, f.seq IS NOT NULL AS is_ad, f.listing_id,
        coalesce(f.listing_id <> '', false) AS storable
 FROM every_page p LEFT JOIN found f USING (seq)"""
@@ -381,3 +381,19 @@ SELECT coalesce(s.listing_id, d.listing_id) AS listing_id, s.listing_id IS NOT N
        d.listing_id IS NOT NULL AS in_detail, s.price_mad AS search_price, d.price_mad AS detail_price,
        CASE WHEN s.price_mad IS NOT NULL AND d.price_mad IS NOT NULL THEN s.price_mad <> d.price_mad END AS price_differs
 FROM s FULL OUTER JOIN loaded d ON s.listing_id = d.listing_id"""
+
+MILEAGE_SCALE_AUDIT_SQL = f"""WITH {_LOADED_CTE}, s AS ({INSERT_IF_ABSENT_SQL})
+SELECT s.listing_id, s.mileage_km, d.mileage_raw,
+       CASE WHEN d.mileage_raw <> 0 THEN s.mileage_km / d.mileage_raw END AS ratio
+FROM s JOIN loaded d ON s.listing_id = d.listing_id
+WHERE s.mileage_km IS NOT NULL AND d.mileage_raw IS NOT NULL"""
+
+RELISTED_ADS_SQL = f"""WITH {_LOADED_CTE},
+fp AS (SELECT listing_id, lower({sql_strip('title')}) AS t, lower({sql_strip('brand')}) AS b,
+              lower({sql_strip('model')}) AS m, year, mileage_raw, city FROM loaded),
+groups AS (
+  SELECT list_sort(list(listing_id)) AS ids FROM fp
+  WHERE t IS NOT NULL AND b IS NOT NULL AND m IS NOT NULL AND year IS NOT NULL AND mileage_raw IS NOT NULL
+        AND city IS NOT NULL
+  GROUP BY t, b, m, year, mileage_raw, city HAVING count(*) >= 2)
+SELECT ids[1] AS group_id, ids AS listing_ids, len(ids)::BIGINT AS n FROM groups"""

@@ -10,6 +10,9 @@ from carads.operators import quality as Q
 from carads.operators.merge import once_per_key
 from carads.operators.running import with_previous
 from carads.plans.common import listing_store, pages, search_store
+from carads.plans.detail_jobs import DETAIL_PAGES_CTE, DETAIL_SELECT
+from carads.plans.search_jobs import SEARCH_ITEMS_CTE
+from carads.plans.sql_snippets import PAYLOAD_RE
 from carads.session import new_work_dir
 
 
@@ -139,3 +142,25 @@ WITH t AS (
   FROM listing_store WHERE price_mad IS NOT NULL AND price_text IS NOT NULL)
 SELECT listing_id, price_mad, price_text, text_price FROM t WHERE text_price IS NULL OR text_price <> price_mad
 """
+
+CRAWL_RUN_SUMMARY_SQL = f"""
+WITH s AS (WITH {SEARCH_ITEMS_CTE} SELECT seq, count(*) AS n FROM search_rows GROUP BY seq),
+     d AS (WITH {DETAIL_PAGES_CTE}, rows AS (SELECT {DETAIL_SELECT} FROM ad_params)
+           SELECT seq, count(*) AS n FROM rows WHERE listing_id <> '' GROUP BY seq),
+     p AS (SELECT DISTINCT seq, run_id, search_page, fetched_at, html IS NULL AS failed FROM page_fetches)
+SELECT run_id, count(*)::BIGINT AS pages, count(*) FILTER (WHERE failed)::BIGINT AS failed,
+       count(search_page)::BIGINT AS search_pages, coalesce(sum(s.n), 0)::BIGINT AS search_listings,
+       coalesce(sum(d.n), 0)::BIGINT AS detail_listings, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM p LEFT JOIN s USING (seq) LEFT JOIN d USING (seq) GROUP BY run_id"""
+
+QUARANTINE_UNPARSEABLE_PAGES_SQL = f"""
+WITH p AS (SELECT DISTINCT seq, url, search_page, html FROM page_fetches),
+     pl AS (SELECT seq, url, search_page, html IS NULL AS failed,
+                   nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{PAYLOAD_RE}', 1, 's'), '') AS payload
+            FROM p),
+     s AS (WITH {SEARCH_ITEMS_CTE} SELECT DISTINCT seq FROM search_rows),
+     a AS (WITH {DETAIL_PAGES_CTE} SELECT DISTINCT seq FROM ads)
+SELECT seq, url, search_page,
+       CASE WHEN failed THEN 'failed' WHEN payload IS NULL THEN 'no_payload'
+            WHEN NOT json_valid(payload) THEN 'bad_json' ELSE 'no_listings' END AS reason
+FROM pl WHERE seq NOT IN (SELECT seq FROM s) AND seq NOT IN (SELECT seq FROM a)"""

@@ -306,3 +306,20 @@ SELECT seq, pos,
                    list_transform(list_filter(mileage, lambda e: ({distance("json_extract_string(e, '$.fullValue')")}) IS NULL),
                                   lambda e: 'bad_mileage')) AS parse_errors
 FROM params"""
+
+EXTRACT_PAYLOAD_SQL = f"""
+SELECT seq, url,
+       nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{PAYLOAD_RE}', 1, 's'), '') AS payload
+FROM (SELECT DISTINCT seq, url, html FROM page_fetches)"""
+
+PARSE_DISTANCE_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+entries AS (SELECT seq, pos, unnest(mileage) AS e, unnest(range(1, len(mileage) + 1)) AS entry_no FROM params)
+SELECT seq, pos, entry_no::INTEGER AS entry_no, json_extract_string(e, '$.fullValue') AS mileage_text,
+       {distance("json_extract_string(e, '$.fullValue')")} AS mileage_km
+FROM entries"""
+
+NEW_LISTING_ALERTS_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY seq, pos) AS rn FROM search_rows r
+  WHERE NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id))
+SELECT listing_id, seq, pos, scraped_at AS first_seen_at, url, price_mad FROM fresh WHERE rn = 1"""

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from helpers import assert_same_rows, norm, rows_of
 
-from carads.plans import detail_jobs, quality_jobs, search_jobs, store_jobs
+from carads.plans import crawl_jobs, detail_jobs, quality_jobs, search_jobs, store_jobs
 
 CASES = {
     "read_url_list": (store_jobs.read_url_list, store_jobs.READ_URL_LIST_SQL),
@@ -81,6 +81,14 @@ SEARCH_CASES = {
     "seed_fetch_list": (store_jobs.seed_fetch_list, store_jobs.SEED_FETCH_LIST_SQL),
     "frontier_work_list": (store_jobs.frontier_work_list, store_jobs.FRONTIER_WORK_LIST_SQL),
     "frontier_stats": (store_jobs.frontier_stats, store_jobs.FRONTIER_STATS_SQL),
+    "extract_payload": (search_jobs.extract_payload, search_jobs.EXTRACT_PAYLOAD_SQL),
+    "parse_distance": (search_jobs.parse_distance, search_jobs.PARSE_DISTANCE_SQL),
+    "mileage_scale_audit": (detail_jobs.mileage_scale_audit, detail_jobs.MILEAGE_SCALE_AUDIT_SQL),
+    "relisted_ads": (detail_jobs.relisted_ads, detail_jobs.RELISTED_ADS_SQL),
+    "crawl_run_summary": (quality_jobs.crawl_run_summary, quality_jobs.CRAWL_RUN_SUMMARY_SQL),
+    "quarantine_unparseable_pages": (quality_jobs.quarantine_unparseable_pages,
+                                     quality_jobs.QUARANTINE_UNPARSEABLE_PAGES_SQL),
+    "stop_at_empty_page": (crawl_jobs.stop_at_empty_page, crawl_jobs.STOP_AT_EMPTY_PAGE_SQL),
 }
 
 
@@ -92,3 +100,16 @@ def test_search_job_matches_sql(spark, tables, name):
     assert [c.lower() for c in rel.columns] == got_df.columns
     want = [tuple(norm(v) for v in r) for r in rel.fetchall()]
     assert_same_rows(rows_of(got_df), want, name)
+
+
+def test_new_listing_alerts_sql(spark, tables):
+    """The alert rows the stream ends with, stated in SQL, against their batch form."""
+    from pyspark.sql import functions as F
+
+    known = spark.read.parquet(f"{tables}/search_store.parquet").select("listing_id")
+    rows = search_jobs.search_rows(spark, tables, once=False).join(known, "listing_id", "left_anti")
+    first = rows.groupBy("listing_id").agg(F.min_by(F.struct("seq", "pos", "scraped_at", "url", "price_mad"),
+                                                    F.struct("seq", "pos")).alias("f"))
+    got = first.select("listing_id", "f.seq", "f.pos", F.col("f.scraped_at").alias("first_seen_at"), "f.url", "f.price_mad")
+    want = [tuple(norm(v) for v in r) for r in duck(tables).sql(search_jobs.NEW_LISTING_ALERTS_SQL).fetchall()]
+    assert_same_rows(rows_of(got), want, "new_listing_alerts")
