@@ -8,14 +8,13 @@ HTML of unplanned pages is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carads.functions.time import utc_text
 from carads.operators import planning as P
 from carads.operators.frontier import register_urls
 from carads.operators.merge import insert_if_absent, once_per_key
-from carads.operators.running import running_sum
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
 from carads.plans.search_jobs import SEARCH_ITEMS_CTE
@@ -127,8 +126,10 @@ class SampledCrawl:
         per_page = stored.join(found, "draw", "left").join(new, "draw", "left").select(
             "draw", "page", F.coalesce("n_listings", F.lit(0)).alias("n_listings"), F.coalesce("new", F.lit(0)).alias("new")
         )
-        per_page = running_sum(per_page, "n_listings", ["draw"], out="seen")
-        per_page = running_sum(per_page, "new", ["draw"], out="new_total")
+        # at most the plan's size in rows, so plain windows over the whole plan are bounded
+        upto = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+        per_page = per_page.withColumn("seen", F.sum("n_listings").over(upto)).withColumn(
+            "new_total", F.sum("new").over(upto))
         n_store = store.agg(F.count(F.lit(1)).alias("n_store"))
         return per_page.crossJoin(F.broadcast(n_store)).select(
             "draw", "page", "n_listings", "seen", (F.col("new_total") + F.col("n_store")).alias("unique_total")

@@ -14,7 +14,7 @@ from carads.plans.common import detail_rows, frontier, listing_store, pages, sea
 from carads.plans.search_jobs import INSERT_IF_ABSENT_SQL, merged_search_table
 from carads.plans.sql_snippets import PAYLOAD_RE, jbool, jfalsy, jint, jtext
 from carads.plans.sql_snippets import strip_ws as sql_strip
-from carads.session import new_work_dir
+from carads.session import new_work_dir, reliable_checkpoint
 
 
 def _per_page(op, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +102,18 @@ def load_detail_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     from carads.plans.store_jobs import store_counts
 
     base = out_dir or new_work_dir(spark, "detail_load")
-    loaded_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/listings")
+    # parse once: the parsed rows feed both the upsert and the yield counts
+    parsed = reliable_checkpoint(detail_rows(spark, tables_dir, once=False))
+    batch = parsed.filter(F.col("listing_id") != "")
+    merge_last(listing_store(spark, tables_dir), batch, "listing_id", ["scraped_at", "seq"]).write.mode(
+        "overwrite").parquet(f"{base}/listings")
     table = spark.read.parquet(f"{base}/listings")
     store_counts(table, frontier(spark, tables_dir)).write.mode("overwrite").parquet(f"{base}/stats")
-    parse_yield_count(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/yield")
+    n_pages = pages(spark, tables_dir).select("seq").distinct().agg(F.count(F.lit(1)).alias("pages"))
+    found = parsed.agg(F.count_distinct("seq").alias("parsed"),
+                       F.count_distinct(F.when(F.col("listing_id") != "", F.col("seq"))).alias("storable"))
+    n_pages.crossJoin(found).select(*[F.col(c).cast("bigint") for c in ("pages", "parsed", "storable")]).write.mode(
+        "overwrite").parquet(f"{base}/yield")
     return table
 
 
