@@ -220,3 +220,11 @@ kept AS (SELECT c.seq FROM counts c LEFT JOIN stops s ON s.run_id = c.run_id
          WHERE s.run_id IS NULL OR c.search_page < s.stop_page OR (c.search_page = s.stop_page AND c.seq < s.stop_seq))
 SELECT r.run_id, r.seq, r.pos, r.listing_id, r.search_page, r.url, r.price_mad, r.parse_errors
 FROM search_rows r JOIN kept k ON k.seq = r.seq"""
+
+DISCOVER_DETAIL_URLS_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+links AS (SELECT url AS link, seq, strftime(timezone('UTC', scraped_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS discovered
+          FROM search_rows WHERE url <> ''),
+firsts AS (SELECT link, arg_min(discovered, seq) AS discovered FROM links GROUP BY link)
+SELECT url, discovered, fetched FROM frontier
+UNION ALL
+SELECT link, discovered, false FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM frontier k WHERE k.url = f.link)"""

@@ -323,3 +323,20 @@ fresh AS (
   SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY seq, pos) AS rn FROM search_rows r
   WHERE NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id))
 SELECT listing_id, seq, pos, scraped_at AS first_seen_at, url, price_mad FROM fresh WHERE rn = 1"""
+
+CRAWL_PROGRESS_SQL = f"""WITH {SEARCH_ITEMS_CTE},
+idx AS (SELECT DISTINCT seq, run_id, search_page, html IS NULL AS failed FROM page_fetches WHERE search_page IS NOT NULL),
+found AS (SELECT seq, count(*) AS n FROM search_rows WHERE search_page IS NOT NULL GROUP BY seq),
+firsts AS (SELECT listing_id, min(seq) AS seq FROM search_rows r
+           WHERE search_page IS NOT NULL AND NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id)
+           GROUP BY listing_id),
+fresh AS (SELECT seq, count(*) AS n FROM firsts GROUP BY seq),
+per AS (SELECT i.seq, i.run_id, i.search_page, i.failed,
+               CASE WHEN NOT i.failed THEN coalesce(f.n, 0) END AS n_listings, coalesce(w.n, 0) AS new
+        FROM idx i LEFT JOIN found f ON f.seq = i.seq LEFT JOIN fresh w ON w.seq = i.seq)
+SELECT seq, run_id, search_page, n_listings::BIGINT AS n_listings,
+       CASE WHEN NOT failed THEN (sum(coalesce(n_listings, 0)) OVER (PARTITION BY run_id ORDER BY seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT END AS seen,
+       CASE WHEN NOT failed THEN (sum(new) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                                  + (SELECT count(*) FROM search_store))::BIGINT END AS unique_total
+FROM per"""

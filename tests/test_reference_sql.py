@@ -9,6 +9,7 @@ import pytest
 from helpers import assert_same_rows, norm, rows_of
 
 from carads.plans import crawl_jobs, detail_jobs, quality_jobs, search_jobs, store_jobs
+from carads.streaming import jobs as stream_jobs
 
 CASES = {
     "read_url_list": (store_jobs.read_url_list, store_jobs.READ_URL_LIST_SQL),
@@ -89,6 +90,9 @@ SEARCH_CASES = {
     "quarantine_unparseable_pages": (quality_jobs.quarantine_unparseable_pages,
                                      quality_jobs.QUARANTINE_UNPARSEABLE_PAGES_SQL),
     "stop_at_empty_page": (crawl_jobs.stop_at_empty_page, crawl_jobs.STOP_AT_EMPTY_PAGE_SQL),
+    "crawl_progress": (search_jobs.crawl_progress, search_jobs.CRAWL_PROGRESS_SQL),
+    "discover_detail_urls": (crawl_jobs.discover_detail_urls, crawl_jobs.DISCOVER_DETAIL_URLS_SQL),
+    "fetch_health_by_hour": (stream_jobs.fetch_health_by_hour, stream_jobs.FETCH_HEALTH_BY_HOUR_SQL),
 }
 
 
