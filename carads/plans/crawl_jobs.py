@@ -17,7 +17,7 @@ from carads.operators.frontier import register_urls
 from carads.operators.merge import insert_if_absent, once_per_key
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
-from carads.plans.search_jobs import SEARCH_ITEMS_CTE
+from carads.plans.search_jobs import SEARCH_ITEMS_CTE, search_items_cte
 from carads.session import new_work_dir, reliable_checkpoint
 from carads.sources.page_store import cache_key, store_entries
 from carads.streaming.tables import FirstWinsTable, path_exists
@@ -228,3 +228,38 @@ firsts AS (SELECT link, arg_min(discovered, seq) AS discovered FROM links GROUP
 SELECT url, discovered, fetched FROM frontier
 UNION ALL
 SELECT link, discovered, false FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM frontier k WHERE k.url = f.link)"""
+
+_SEARCH_COLUMNS = ", ".join(SEARCH_LISTING_COLUMNS)
+_STORE_ENTRIES = """SELECT * FROM (
+  SELECT substr(sha256(url), 1, 16) AS cache_key, seq, fetched_at, html,
+         row_number() OVER (PARTITION BY substr(sha256(url), 1, 16) ORDER BY seq) AS rn
+  FROM page_fetches WHERE html IS NOT NULL) WHERE rn = 1"""
+_TEMPLATE_SQL = P.SEARCH_URL_TEMPLATE.replace("{page}", "' || p || '")
+
+SEQUENTIAL_SEARCH_CRAWL_SQL = f"""WITH
+planned AS (SELECT p::INTEGER AS page, substr(sha256('{_TEMPLATE_SQL}'), 1, 16) AS cache_key FROM range(1, 11) t(p)),
+stored AS (SELECT s.seq, s.seq AS run_id, l.page AS search_page, s.fetched_at, s.html
+           FROM planned l JOIN ({_STORE_ENTRIES}) s ON s.cache_key = l.cache_key),
+{search_items_cte("SELECT * FROM stored")},
+counts AS (SELECT s.search_page AS page, count(r.seq) AS n FROM stored s LEFT JOIN search_rows r ON r.seq = s.seq
+           GROUP BY s.search_page),
+stop AS (SELECT min(page) AS page FROM counts WHERE n = 0)
+SELECT listing_id, url, scraped_at, search_page, pos, title, price_mad, year, mileage_km, mileage_text, transmission,
+       fuel, city, city_id, area_id, seller_type, is_shop, is_premium, is_urgent, is_highlighted, is_car_checked,
+       n_photos, date_text, category_id, parse_errors
+FROM search_rows WHERE (SELECT page FROM stop) IS NULL OR search_page < (SELECT page FROM stop)"""
+
+SAMPLED_SEARCH_CRAWL_SQL = f"""WITH
+ranked AS (SELECT p::INTEGER AS page, row_number() OVER (ORDER BY sha256('{P.SAMPLE_SEED}:' || p), p) AS draw
+           FROM range({P.SAMPLE_FIRST_PAGE}, {P.SAMPLE_LAST_PAGE + 1}) t(p)),
+planned AS (SELECT page, draw, substr(sha256(replace('{P.SEARCH_URL_TEMPLATE}', '{{page}}', page::VARCHAR)), 1, 16) AS cache_key
+            FROM ranked WHERE draw <= {P.SAMPLE_SIZE}),
+stored AS (SELECT l.draw AS seq, s.seq AS run_id, l.page AS search_page, s.fetched_at, s.html
+           FROM planned l JOIN ({_STORE_ENTRIES}) s ON s.cache_key = l.cache_key),
+{search_items_cte("SELECT * FROM stored")},
+fresh AS (SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY seq, pos) AS rn FROM search_rows r
+            WHERE NOT EXISTS (SELECT 1 FROM search_store s WHERE s.listing_id = r.listing_id)) WHERE rn = 1)
+SELECT {_SEARCH_COLUMNS} FROM search_store
+UNION ALL
+SELECT {_SEARCH_COLUMNS} FROM fresh"""

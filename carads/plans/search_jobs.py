@@ -197,8 +197,17 @@ def approx_heavy_listings(
 # The payload is found with RE2 after comments are removed, and the items are read with
 # DuckDB's JSON functions, so none of the Spark parsing is shared.
 
-SEARCH_ITEMS_CTE = f"""
-pages AS (SELECT DISTINCT seq, run_id, search_page, fetched_at, html FROM page_fetches WHERE html IS NOT NULL),
+_ALL_SEARCH_PAGES = "SELECT DISTINCT seq, run_id, search_page, fetched_at, html FROM page_fetches WHERE html IS NOT NULL"
+
+
+def search_items_cte(page_source: str = _ALL_SEARCH_PAGES) -> str:
+    """The search-parse CTEs over ``page_source``, a query giving ``seq, run_id, search_page,
+    fetched_at, html``; ends with ``search_rows`` (one row per item with an id)."""
+    return _SEARCH_ITEMS_TEMPLATE.replace("@PAGES@", page_source)
+
+
+_SEARCH_ITEMS_TEMPLATE = f"""
+pages AS (@PAGES@),
 payloads AS (
   SELECT seq, run_id, search_page, fetched_at,
          nullif(regexp_extract(regexp_replace(html, '<!--.*?(?:-->|$)', '', 'gs'), '{PAYLOAD_RE}', 1, 's'), '') AS payload
@@ -245,6 +254,8 @@ search_rows AS (
                                     lambda e: 'bad_mileage')) AS parse_errors
   FROM params WHERE listing_id <> '')"""
 
+SEARCH_ITEMS_CTE = search_items_cte()
+
 _LISTING_COLUMNS = ("listing_id, url, scraped_at, search_page, title, price_mad, year, mileage_km, mileage_text, "
                     "transmission, fuel, city, city_id, area_id, seller_type, is_shop, is_premium, is_urgent, "
                     "is_highlighted, is_car_checked, n_photos, date_text, category_id, parse_errors")
