@@ -405,3 +405,13 @@ groups AS (
         AND city IS NOT NULL
   GROUP BY t, b, m, year, mileage_raw, city HAVING count(*) >= 2)
 SELECT ids[1] AS group_id, ids AS listing_ids, len(ids)::BIGINT AS n FROM groups"""
+
+_DIFFS = "[" + ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _COMPARED) + "]"
+LISTING_UPSERT_CHANGES_SQL = f"""WITH {_LOADED_CTE},
+batch AS (SELECT DISTINCT listing_id FROM detail_rows WHERE listing_id <> ''),
+n AS (SELECT * FROM loaded WHERE listing_id IN (SELECT listing_id FROM batch))
+SELECT n.listing_id,
+       CASE WHEN o.listing_id IS NULL THEN 'inserted'
+            WHEN len(list_filter({_DIFFS}, lambda x: x IS NOT NULL)) > 0 THEN 'updated' ELSE 'unchanged' END AS change,
+       CASE WHEN o.listing_id IS NOT NULL THEN list_filter({_DIFFS}, lambda x: x IS NOT NULL) END AS changed_columns
+FROM n LEFT JOIN listing_store o ON o.listing_id = n.listing_id"""

@@ -91,6 +91,7 @@ SEARCH_CASES = {
                                      quality_jobs.QUARANTINE_UNPARSEABLE_PAGES_SQL),
     "stop_at_empty_page": (crawl_jobs.stop_at_empty_page, crawl_jobs.STOP_AT_EMPTY_PAGE_SQL),
     "crawl_progress": (search_jobs.crawl_progress, search_jobs.CRAWL_PROGRESS_SQL),
+    "listing_upsert_changes": (detail_jobs.listing_upsert_changes, detail_jobs.LISTING_UPSERT_CHANGES_SQL),
     "sequential_search_crawl": (crawl_jobs.sequential_search_crawl, crawl_jobs.SEQUENTIAL_SEARCH_CRAWL_SQL),
     "sampled_search_crawl": (crawl_jobs.sampled_search_crawl, crawl_jobs.SAMPLED_SEARCH_CRAWL_SQL),
     "discover_detail_urls": (crawl_jobs.discover_detail_urls, crawl_jobs.DISCOVER_DETAIL_URLS_SQL),
