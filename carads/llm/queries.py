@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from carads.llm.decision_lists import apply_quality_rules
 from carads.llm.exact_dedup import mark_copies
+from carads.llm.html_text import extract_text
 from carads.llm.mixing import mix_sources
 from carads.llm.near_dedup import near_duplicates
 from carads.llm.packing import pack_documents
+from carads.llm.repeated_passages import remove_repeats
 from carads.llm.sharding import assign_shards
+from carads.llm.site_quality import classify
 from carads.sources.tables import read_table
 
 SHARDS = 24
@@ -52,3 +55,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard if one were added."""
     return assign_shards(read_table(spark, tables_dir, "documents"), SHARDS).withColumn("law", F.lit("key"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, with its source as the site and its language as the section."""
+    docs = read_table(spark, tables_dir, "documents")
+    return classify(docs, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what was removed."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"))
