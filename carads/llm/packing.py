@@ -16,12 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+
+from carads.llm.word_tokens import WordTokens, word_tokens
 
 #: Windows that are balanced against each other.
 BLOCK = 128
-#: Different words whose token ids a task remembers at once.
-REMEMBERED = 400_000
 #: Documents that are encoded together.
 TOGETHER = 256
 _ROWS = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
@@ -43,42 +42,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
         lambda batches: _pack(batches, tokenizer_file, capacity, end_id, longest, block), _ROWS)
 
 
-class WordTokens(dict):
-    """Token ids of texts, encoding each different word once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.new = tokenizer, []
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = at = len(self)
-        return at
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.__init__(self.tokenizer)
-        places = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            places.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-        if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found])
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
-            self.new = []
-        return [self._joined(at) for at in places]
-
-    def _joined(self, at: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        return self.ids[np.repeat(self.starts[at] - (ends - sizes), sizes) + np.arange(ends[-1])]
-
-
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
     """Items by window, with the windows' sums nearly equal."""
     heap = []
@@ -110,7 +73,7 @@ def _leaves(tree) -> list[int]:
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: int, end_id: int, longest: int,
           block: int) -> Iterator[pa.RecordBatch]:
-    words = WordTokens(Tokenizer.from_file(tokenizer_file))
+    words = word_tokens(tokenizer_file)
     sequence = TaskContext.get().partitionId() << 32
     waiting: list[tuple] = []
     held = 0
