@@ -24,8 +24,12 @@ from carads.session import reliable_checkpoint
 LABELLED_ROWS = 10_000
 #: Hashed words that the classifier looks for, at most.
 TELLING_WORDS = 300
+#: Bytes at the start of a word that are looked for too, as languages inflect its end.
+STEM = 4
 
 _BUCKETS = 1 << 18
+#: ASCII signs as spaces, so that a word is the same one before a comma.
+_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,9 @@ def _features(text: bytes) -> tuple[list[float], np.ndarray]:
     words = max(counts["n_words"], 1)
     measures = [np.log1p(counts["n_words"]), counts["word_chars"] / words, counts["n_dup_lines"] / max(counts["n_lines"], 1)]
     measures += [counts[name] / words for name in ("n_symbols", "n_repeat_words", "n_capitals", "n_marks", "n_distinct", "n_top_word")]
-    return [float(m) for m in measures], np.unique(word_hashes(text, lower=True) % np.uint64(_BUCKETS)).astype(np.int64)
+    plain = text.translate(_LETTERS)
+    hashes = np.concatenate([word_hashes(plain, lower=True), word_hashes(plain, lower=True, first=STEM)])
+    return [float(m) for m in measures], np.unique(hashes % np.uint64(_BUCKETS)).astype(np.int64)
 
 
 def train(measures: np.ndarray, words: list[np.ndarray], good: np.ndarray, telling: int = TELLING_WORDS, steps: int = 400) -> TextModel:

@@ -50,9 +50,11 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
-    """A hash per word, in order; ``lower`` reads A-Z as a-z."""
+def word_hashes(text: bytes, lower: bool = False, first: int | None = None) -> np.ndarray:
+    """A hash per word, in order; ``lower`` reads A-Z as a-z, ``first`` takes only so many bytes of a word."""
     starts, ends = word_spans(text)
+    if first:
+        ends = np.minimum(ends, starts + first)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     powers, inverses = _tables(len(text))
