@@ -144,8 +144,8 @@ def _score(text: str, linked: float, element: Element) -> float:
     if element.boilerplate:
         return -CERTAIN
     words = text.count(" ") + 1
-    score = 4.0 if element.article else -0.5
-    return score + min(words, 60) / 20 + (text[-1] in ".!?:\"'”»…") * 0.5 + (element.name[0] == "h") * 0.5 - 4 * linked
+    score = 4.0 if element.article else -0.3
+    return score + min(words, 36) / 12 + (text[-1] in ".!?:\"'”»…") * 0.5 + (element.name[0] == "h") * 0.5 - 4 * linked
 
 
 def label(regions: list[Region]) -> list[bool]:
