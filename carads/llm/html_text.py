@@ -9,7 +9,7 @@ separates article from boilerplate at the least total cost.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -17,7 +17,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is never text of the page.
@@ -86,6 +86,7 @@ def main_text(html: str) -> str:
 def page_regions(html: str) -> list[Region]:
     """The page's text in blocks, with what speaks for (above 0) or against each region."""
     root = Element("html", False, False)
+    opened: Counter[str] = Counter()
     stack, regions, pieces, linked, in_link, at = [root], [], [], 0, False, 0
 
     def end_block() -> None:
@@ -117,13 +118,15 @@ def page_regions(html: str) -> list[Region]:
             end_block()
             in_link = False
             if tag[1]:
-                if any(e.name == name for e in stack[1:]):
-                    while stack.pop().name != name:
-                        pass
+                while opened[name]:
+                    opened[(closed := stack.pop().name)] -= 1
+                    if closed == name:
+                        break
             else:
                 if stack[-1].name == "p" or stack[-1].name in CLOSED_BY.get(name, ()):
-                    stack.pop()
+                    opened[stack.pop().name] -= 1
                 if name not in EMPTY:
+                    opened[name] += 1
                     stack.append(_element(name, tag[3], stack[-1]))
     pieces.append(html[at:])
     end_block()
