@@ -36,8 +36,8 @@ def payload_pattern(script_id: str = NEXT_DATA_ID) -> str:
         f"(?:\"{sid}\"|'{sid}'|{sid}(?=[\\t\\n\\f\\r >]))"
     )
     wanted = (
-        f"<(?i:script)(?=[\\t\\n\\f\\r />])(?:{_SEP}{not_id}{_ATTR})*{_SEP}{id_attr}"
-        f"(?:{_SEP}{_ATTR})*(?:{_SEP})?(>.*?){_END_SCRIPT}"
+        f"<(?i:script)(?=[\\t\\n\\f\\r />])(?:{_SEP}{not_id}{_ATTR})*+{_SEP}{id_attr}"
+        f"(?:{_SEP}{_ATTR})*+(?:{_SEP})?(>.*?){_END_SCRIPT}"
     )
     skipped = [
         r"<!--.*?(?:-->|\z)",

@@ -53,9 +53,9 @@ PHONE_PATTERN = f"(?:\\+212|00212|0)[{WS}]*[5-7](?:[{WS}.\\-]*[{DIGIT}]){{8}}"
 #: Placeholder written in place of each phone number.
 PHONE_PLACEHOLDER = "[PHONE]"
 
-#: Distance text: the first run of digits, white space, dots and commas followed by
-#: optional white space and "km" in any case (the Kelvin sign folds to "k" as well).
-DISTANCE_PATTERN = f"([{DIGIT}{WS}.,]+)[{WS}]*[kK\\x{{212A}}][mM]"
+#: Distance text: the first whole run of digits, white space, dots and commas followed by
+#: "km" in any case (the Kelvin sign folds to "k" as well). A run is tried once, from its start.
+DISTANCE_PATTERN = f"(?<![{DIGIT}{WS}.,])([{DIGIT}{WS}.,]++)[kK\\x{{212A}}][mM]"
 
 
 def ascii_digits(col: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of a timestamp, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_date(ts: Column) -> Column:

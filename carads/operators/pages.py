@@ -24,9 +24,16 @@ PAGE_JSON_SCHEMA = (
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
+def _only_value(payload: Column) -> Column:
+    """The payload as the one element of an array, which leaves no room for text after it."""
+    return F.concat(F.lit("["), payload, F.lit("]"))
+
+
 def parse_page_json(payload: Column) -> Column:
-    """Parse a payload into :data:`PAGE_JSON_SCHEMA`; NULL fields where the JSON lacks them."""
-    return F.from_json(payload, PAGE_JSON_SCHEMA, JSON_OPTIONS)
+    """Parse a payload into :data:`PAGE_JSON_SCHEMA`; NULL fields where the JSON lacks them,
+    NULL when the payload is not exactly one JSON value."""
+    values = F.from_json(_only_value(payload), f"array<{PAGE_JSON_SCHEMA}>", JSON_OPTIONS)
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
 
 
 def search_array(doc: Column) -> Column:
@@ -41,7 +48,7 @@ def entity_map(doc: Column) -> Column:
 
 def is_valid_json(payload: Column) -> Column:
     """True when the payload parses as JSON at all (NULL payload gives NULL)."""
-    return F.try_parse_json(payload).isNotNull()
+    return F.try_parse_json(_only_value(payload)).isNotNull()
 
 
 def with_payload(pages: DataFrame, script_id: str = NEXT_DATA_ID) -> DataFrame:
@@ -51,4 +58,7 @@ def with_payload(pages: DataFrame, script_id: str = NEXT_DATA_ID) -> DataFrame:
 
 def with_page_json(pages: DataFrame, script_id: str = NEXT_DATA_ID) -> DataFrame:
     """Add ``payload`` and its parsed form ``doc``; drops ``html``, the widest column."""
+    # Of a repeated key the last value counts, as strict readers have it. Frames are lazy, so
+    # the session keeps the setting.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_payload(pages, script_id).drop("html").withColumn("doc", parse_page_json(F.col("payload")))

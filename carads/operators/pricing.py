@@ -1,81 +1,75 @@
 """A fair-price model learned from listing attributes with Spark MLlib.
 
-A regularised linear model predicts the logarithm of the asking price from the
-cleaned attributes (brand, model, year, kilometres, fuel, gearbox, condition, ...),
-so each attribute acts as a multiplicative factor on the price; on held-out
-listings it beat gradient-boosted trees and random forests at every table size
-tried. Training and scoring are distributed MLlib stages; categorical text is
-one-hot encoded, and values unseen in training fall into their own bucket.
+A linear model predicts the logarithm of the asking price from the cleaned attributes
+(brand, model, year, kilometres, fuel, gearbox, condition, ...), so each attribute acts as
+a multiplicative factor. Text attributes are hashed to a fixed number of features, so no
+vocabulary is gathered; the Huber loss keeps placeholder prices from pulling the fit; and
+numbers enter through bounded transforms, so no value moves a prediction without limit.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carads.operators.cleaning import clean_listings
 
-CATEGORICAL = ["brand_key", "model_key", "fuel", "transmission", "condition", "origin", "city", "seller_type"]
-NUMERIC = ["year", "mileage_km", "doors", "fiscal_power_cv", "n_photos", "n_options", "seller_active_ads"]
-FLAGS = ["first_owner", "is_premium"]
+CATEGORICAL = ["brand_key", "model_key", "fuel", "transmission", "condition", "origin", "city", "seller_type", "first_owner", "is_premium"]
+#: Bounds between which a number can move a prediction.
+BOUNDS = {"year": (1980, 2030), "log_km": (0, 14), "doors": (0, 10), "fiscal_power_cv": (0, 60), "n_photos": (0, 50), "n_options": (0, 50),
+          "seller_active_ads": (0, 1000)}
+HASHED_FEATURES = 1 << 13
 
 
-def is_held_out(listing_id) -> F.Column:
+def is_held_out(listing_id) -> Column:
     """Held-out rows: the hex SHA-256 of the id starts with 0 or 1 (about one in eight)."""
     return F.substring(F.sha2(listing_id, 256), 1, 1).isin("0", "1")
 
 
+def _bounded(name: str) -> list[Column]:
+    """A number scaled to 0..1 within its bounds (the middle when unknown), and whether it is unknown."""
+    low, high = BOUNDS[name]
+    scaled = (F.greatest(F.lit(low), F.least(F.lit(high), F.col(name))).cast("double") - low) / (high - low)
+    return [F.when(F.col(name).isNull(), 0.5).otherwise(scaled).alias(name), F.col(name).isNull().cast("double").alias(f"no_{name}")]
+
+
 def features(listings: DataFrame) -> DataFrame:
-    """Cleaned attributes plus the raw price, the hold-out flag and the log-price label."""
-    clean = clean_listings(listings)
-    raw_price = listings.select("listing_id", F.col("price_mad").alias("asked"))
-    df = clean.join(raw_price, "listing_id")
-    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC]
-    flags = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in FLAGS]
-    cats = [F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORICAL]
-    return df.select(
-        "listing_id", "asked", "price_mad", is_held_out(F.col("listing_id")).alias("held_out"),
-        *cats, *numeric, *flags, F.log(F.col("price_mad")).alias("label"),
-    )
+    """Per listing: its id, brand, model and price, the hold-out flag, the label and the model's features."""
+    clean = clean_listings(listings).withColumn("log_km", F.log1p(F.greatest("mileage_km", F.lit(0))))
+    kept = clean.select("listing_id", F.col("brand_key").alias("brand"), F.col("model_key").alias("model"), F.col("year").alias("model_year"),
+                        F.col("price_mad").alias("asked"), is_held_out(F.col("listing_id")).alias("held_out"),
+                        F.when(F.col("price_mad") > 0, F.log("price_mad")).alias("label"),
+                        *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in CATEGORICAL],
+                        *[c for name in BOUNDS for c in _bounded(name)])
+    return kept
 
 
-def pipeline(reg: float = 0.01) -> Pipeline:
-    # one indexer over all text columns: a single pass over the data to learn every vocabulary
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                           handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC + FLAGS, outputCol="features")
-    # solver "auto" solves the normal equations in one pass for up to 4096 features
-    # and switches to L-BFGS beyond that
-    linear = LinearRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[indexer, onehot, assembler, linear])
+def pipeline(reg: float = 0.001) -> Pipeline:
+    numbers = [c for name in BOUNDS for c in (name, f"no_{name}")]
+    hashed = FeatureHasher(inputCols=CATEGORICAL + numbers, outputCol="features", numFeatures=HASHED_FEATURES)
+    linear = LinearRegression(labelCol="label", featuresCol="features", regParam=reg, loss="huber", solver="l-bfgs", maxIter=200)
+    return Pipeline(stages=[hashed, linear])
 
 
 def train(feats: DataFrame) -> PipelineModel:
-    """Fit on rows that are not held out and carry a plausible positive price."""
-    rows = feats.filter(~F.col("held_out") & F.col("price_mad").isNotNull() & (F.col("asked") > 0))
-    return pipeline().fit(rows)
+    """Fit on every row that is not held out and has a positive price."""
+    return pipeline().fit(feats.filter(~F.col("held_out") & (F.col("asked") > 0)))
 
 
 def predict(model: PipelineModel, feats: DataFrame) -> DataFrame:
-    """``listing_id, held_out, predicted_price`` (a positive double) for every row."""
-    scored = model.transform(feats)
-    return scored.select("listing_id", "held_out", F.exp(F.col("prediction")).alias("predicted_price"))
+    """``feats`` with ``predicted_price``, a positive double."""
+    return model.transform(feats).withColumn("predicted_price", F.exp("prediction"))
 
 
-def held_out_error(scored: DataFrame, feats: DataFrame, low: int = 10_000, high: int = 2_000_000) -> DataFrame:
+def held_out_error(scored: DataFrame, low: int = 10_000, high: int = 2_000_000) -> DataFrame:
     """Median relative error on held-out rows priced ``low..high``, beside that of
     predicting the median training price for every row."""
-    base = feats.filter(~F.col("held_out") & F.col("price_mad").isNotNull() & (F.col("asked") > 0)).agg(
-        F.percentile_approx("asked", 0.5, 10000).alias("median_price")
-    )
-    j = scored.join(feats.select("listing_id", "asked"), "listing_id").filter(
-        F.col("held_out") & F.col("asked").between(low, high)
-    ).crossJoin(F.broadcast(base))
-    return j.agg(
+    base = scored.filter(~F.col("held_out") & (F.col("asked") > 0)).agg(F.percentile_approx("asked", 0.5, 10000).alias("median_price"))
+    held = scored.filter(F.col("held_out") & F.col("asked").between(low, high)).crossJoin(F.broadcast(base))
+    return held.agg(
         F.count(F.lit(1)).alias("n"),
         F.median(F.abs(F.col("predicted_price") - F.col("asked")) / F.col("asked")).alias("model_mape"),
         F.median(F.abs(F.col("median_price") - F.col("asked")) / F.col("asked")).alias("baseline_mape"),

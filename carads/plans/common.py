@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carads.operators.detail import parse_detail_pages
 from carads.operators.merge import once_per_key
 from carads.operators.search import parse_search_pages
-from carads.sources.tables import read_balanced, read_table
+from carads.sources.tables import read_table, spread
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_balanced(spark, tables_dir, "page_fetches")
+    return spread(read_table(spark, tables_dir, "page_fetches"))
 
 
 def search_rows(spark: SparkSession, tables_dir: str, extra: list[str] | None = None, once: bool = True) -> DataFrame:

@@ -20,7 +20,7 @@ from carads.plans.common import frontier, pages, search_rows, search_store
 from carads.plans.search_jobs import SEARCH_ITEMS_CTE, search_items_cte
 from carads.session import new_work_dir, reliable_checkpoint
 from carads.sources.page_store import cache_key, store_entries
-from carads.streaming.tables import FirstWinsTable, path_exists
+from carads.streaming.tables import FirstWinsTable
 
 
 def stored_plan_pages(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
@@ -36,18 +36,6 @@ def stored_plan_pages(spark: SparkSession, tables_dir: str, plan: DataFrame) ->
     )
 
 
-def fetch_list(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
-    """Planned pages with no page-store entry: the URLs still to download."""
-    have = stored_plan_pages(spark, tables_dir, plan).select("page")
-    return plan.join(have, "page", "left_anti")
-
-
-def _walk_rows(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
-    stored = stored_plan_pages(spark, tables_dir, plan).withColumn("search_page", F.col("page"))
-    extra = [c for c in plan.columns if c not in ("url",)]
-    return parse_search_pages(stored, extra=extra)
-
-
 def sequential_search_crawl(spark: SparkSession, tables_dir: str, start: int = 1, end: int = 10,
                             template: str = P.SEARCH_URL_TEMPLATE) -> DataFrame:
     """Listings of results pages ``start..end`` from the page store, in page order, up to
@@ -70,7 +58,9 @@ def sequential_search_crawl(spark: SparkSession, tables_dir: str, start: int = 1
 def stop_at_empty_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings of each sequential crawl run, up to the run's first fetched page yielding none."""
     p = pages(spark, tables_dir).filter((F.col("run_kind") == "sequential") & F.col("html").isNotNull())
-    rows = once_per_key(parse_search_pages(p, extra=["run_id"]), ["seq", "pos"])
+    # parsed once: the rows give both the counts and the result
+    rows = reliable_checkpoint(once_per_key(parse_search_pages(p, extra=["run_id"]), ["seq", "pos"]).select(
+        "run_id", "seq", "pos", "listing_id", "search_page", "url", "price_mad", "parse_errors"))
     index = once_per_key(p.select("seq", "run_id", "search_page"), ["seq"])
     found = rows.groupBy("seq").agg(F.count(F.lit(1)).alias("found"))
     counts = index.join(found, "seq", "left").select(
@@ -142,9 +132,9 @@ class SampledCrawl:
         """Merge the planned pages into the search table at ``out_path``, committing
         ``pages_per_commit`` planned pages at a time, and return the table.
 
-        Each commit appends only listings the table lacks and then leaves a marker, so
-        a crawl stopped anywhere resumes from the first unmarked chunk, and a chunk run
-        twice adds nothing. The parsed rows of the planned pages (at most the plan's size
+        Each commit appends only listings the table lacks, so a crawl stopped anywhere is
+        simply run again, with any ``pages_per_commit``: what is there stays, and pages that
+        have since been downloaded are merged too. The parsed rows of the planned pages (at most the plan's size
         in pages) are checkpointed once (see :meth:`rows`), so chunks do not re-read the page log.
         """
         path = out_path or new_work_dir(self.spark, "search_table")
@@ -153,21 +143,11 @@ class SampledCrawl:
         rows = self.rows()
         n_planned = self.plan.count()
         for start in range(0, n_planned, pages_per_commit):
-            marker = f"{path}/_commits/draws-{start + 1:09d}"
-            if path_exists(self.spark, marker):
-                continue
             chunk = rows.filter((F.col("draw") > start) & (F.col("draw") <= start + pages_per_commit))
             target.append_new(chunk, ["draw", "pos"])
-            _touch(self.spark, marker)
         return target.read()
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its folder) on the session's file system."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True).close()
-
-
 def sampled_search_crawl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the sampled crawl into ``<out_dir>/search_table`` and write its plan, fetch list,
     progress rows and final counts beside it. Returns the search table."""

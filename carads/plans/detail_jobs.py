@@ -134,8 +134,10 @@ def listing_upsert_changes(spark: SparkSession, tables_dir: str, out_dir: str |
     unchanged, with the names of the changed columns in table order. The loaded table
     and the change log are written side by side (``listings``, ``changes``)."""
     base = out_dir or new_work_dir(spark, "detail_load_changes")
-    loaded_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{base}/listings")
-    batch_ids = storable_batch(spark, tables_dir).select("listing_id").distinct()
+    batch = reliable_checkpoint(storable_batch(spark, tables_dir))  # parsed once
+    merge_last(listing_store(spark, tables_dir), batch, "listing_id", ["scraped_at", "seq"]).write.mode(
+        "overwrite").parquet(f"{base}/listings")
+    batch_ids = batch.select("listing_id").distinct()
     after = spark.read.parquet(f"{base}/listings").join(batch_ids, "listing_id", "left_semi")
     before = listing_store(spark, tables_dir)
     b = before.select("listing_id", F.struct(*_COMPARED).alias("old"))
@@ -236,10 +238,6 @@ def export_flat(spark: SparkSession, tables_dir: str, out_path: str | None = Non
     return spark.read.parquet(path)
 
 
-def stored_search_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_store(spark, tables_dir)
-
-
 # Reference SQL (DuckDB, over views named after the tables) for the flat export.
 
 EXPORT_FLAT_SQL = """

@@ -34,7 +34,7 @@ class FairPrice:
         return pricing.predict(self.model, self.features)
 
     def report(self) -> DataFrame:
-        return pricing.held_out_error(self.predictions(), self.features)
+        return pricing.held_out_error(self.predictions())
 
 
 def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,17 +42,15 @@ def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     predicted fair price of every listing."""
     fp = FairPrice(spark, tables_dir)
     fp.report().write.mode("overwrite").parquet(f"{fp.model_path}_held_out_error")
-    return fp.predictions()
+    return fp.predictions().select("listing_id", "held_out", "predicted_price")
 
 
 def underpriced_listings(spark: SparkSession, tables_dir: str, share: float = UNDERPRICED_SHARE) -> DataFrame:
     """Listings asking less than ``share`` of their predicted fair price (positive prices only)."""
-    fp = FairPrice(spark, tables_dir)
-    scored = fp.predictions().join(fp.features.select("listing_id", "asked", "brand_key", "model_key", "year"),
-                                   "listing_id")
+    scored = FairPrice(spark, tables_dir).predictions()
     flagged = scored.filter((F.col("asked") > 0) & (F.col("asked") < F.col("predicted_price") * share))
     return flagged.select(
-        "listing_id", "brand_key", "model_key", "year", F.col("asked").alias("price_mad"),
-        F.round("predicted_price").cast("bigint").alias("fair_price"),
+        "listing_id", F.col("brand").alias("brand_key"), F.col("model").alias("model_key"), F.col("model_year").alias("year"),
+        F.col("asked").alias("price_mad"), F.round("predicted_price").cast("bigint").alias("fair_price"),
         (F.col("asked") / F.col("predicted_price")).alias("price_ratio"),
     )

@@ -16,6 +16,7 @@ from carads.operators.merge import insert_if_absent as merge_first, once_per_key
 from carads.operators.running import running_sum, with_previous
 from carads.operators.pages import with_payload
 from carads.plans.common import pages, search_rows, search_store
+from carads.session import reliable_checkpoint
 from carads.plans.sql_snippets import PAYLOAD_RE, distance, jbool, jfalsy, jint, jtext, last_entry
 
 
@@ -97,6 +98,7 @@ def crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     and running distinct listings in the store plus everything parsed so far."""
     index = search_page_index(spark, tables_dir)
     rows = search_rows(spark, tables_dir).filter(F.col("search_page").isNotNull()).select("seq", "listing_id")
+    rows = reliable_checkpoint(rows)  # parsed once for both counts
     found = rows.groupBy("seq").agg(F.count(F.lit(1)).alias("found"))
     store = search_store(spark, tables_dir).select("listing_id")
     first_seen = rows.groupBy("listing_id").agg(F.min("seq").alias("seq")).join(store, "listing_id", "left_anti")

@@ -37,7 +37,9 @@ def append_page_store(spark: SparkSession, tables_dir: str, store_path: str | No
 
 def lookup_cached_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     urls = frontier(spark, tables_dir).select("url")
-    hit = PS.lookup_cached_pages(urls, page_store(spark, tables_dir))
+    # Only pages that are asked for enter the store's sort, HTML and all.
+    asked = pages(spark, tables_dir).join(urls, "url", "left_semi")
+    hit = PS.lookup_cached_pages(urls, PS.store_entries(asked))
     return hit.select("url", "cache_key", "is_cached", "html")
 
 

@@ -58,6 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that its path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

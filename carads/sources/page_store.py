@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carads.operators.merge import first_per_key
+from carads.session import path_exists
 
 STORE_COLUMNS = ["cache_key", "url", "seq", "fetched_at", "html"]
 
@@ -49,13 +50,13 @@ def new_entries(store: DataFrame | None, pages: DataFrame) -> DataFrame:
     return fresh.join(store.select("cache_key"), "cache_key", "left_anti").select(*STORE_COLUMNS)
 
 
-def append_page_store(spark: SparkSession, pages: DataFrame, store_path: str, existing: bool = False) -> DataFrame:
+def append_page_store(spark: SparkSession, pages: DataFrame, store_path: str) -> DataFrame:
     """Append the new entries of ``pages`` to the store at ``store_path`` and return the store.
 
-    With ``existing`` set, the folder already holds a store and only missing keys
-    are written; stored entries are never rewritten.
+    The first run makes the store. Later ones write only keys that it lacks, so running
+    again with the same pages adds nothing, and stored entries are never rewritten.
     """
-    store = spark.read.parquet(store_path) if existing else None
+    store = spark.read.parquet(store_path) if path_exists(spark, f"{store_path}/_SUCCESS") else None
     new_entries(store, pages).write.mode("append").parquet(store_path)
     return spark.read.parquet(store_path)
 

@@ -17,20 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_balanced(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table, spreading it over every core when the scan alone would not.
-
-    Parquet splits no finer than a row group, so a small table written as one row group
-    scans as a handful of tasks, which leaves CPU-heavy parsing on few cores. Only then
-    are the rows dealt round-robin over ``defaultParallelism`` tasks; a large table scans
-    as many tasks as it has row groups and is left as it is.
-    """
-    return balanced(read_table(spark, tables_dir, name))
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` dealt round-robin over every core when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Session setting: tasks over which pages are dealt before they are parsed. Unset, pages are
+#: parsed where they are read, as large tables should be; small tables of one row group gain
+#: from a value of the number of cores.
+PARSE_TASKS = "spark.carads.parse.tasks"
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt over as many tasks as :data:`PARSE_TASKS` says, or as they are."""
+    tasks = pages.sparkSession.conf.get(PARSE_TASKS, None)
+    return pages.repartition(int(tasks)) if tasks else pages

@@ -19,11 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+from carads.session import path_exists
 
 
 class FirstWinsTable:
@@ -52,11 +48,12 @@ class FirstWinsTable:
 class LatestWinsTable:
     """A table keyed by ``key`` where the row with the greatest ``order_by`` wins.
 
-    Layout: ``base/v=<n>`` holds the resolved table as of micro-batch ``n`` (``v=-1``
-    is the starting table) and ``log/b=<n>`` the rows of micro-batch ``n``. A replayed
-    micro-batch rewrites its own log folder, so it cannot add rows twice. Reading
-    resolves the newest base with the log folders after it; :meth:`compact` writes a
-    new base so reads stay bounded however long the stream runs. Rows of the starting
+    Layout: ``base/v=<n>`` holds versions of the resolved table (``v=0`` is the starting
+    table), ``log/<stream>-<batch>`` the rows of one micro-batch of one stream, and
+    ``folded/v=<n>`` names the log folders that version ``n`` includes. A replayed micro-batch
+    rewrites its own folder, so it cannot add rows twice, and another stream on the same
+    table never meets the first one's names. Reading resolves the newest version with the
+    log folders it lacks; :meth:`compact` folds those into a new version. Rows of the starting
     table lose to any logged row, as a batch upsert would have it.
     """
 
@@ -64,54 +61,48 @@ class LatestWinsTable:
         self.spark, self.path, self.key = spark, path, key
         self.columns, self.order_by = list(columns), list(order_by)
 
-    def _order(self, src: int, rows: DataFrame) -> DataFrame:
-        fields = [F.lit(src).alias("src")]
-        types = {f.name: f.dataType for f in rows.schema.fields}
-        for c in self.order_by:
-            fields.append((F.col(c) if src else F.lit(None).cast(types.get(c, "string"))).alias(c))
-        return rows.select(*self.columns, F.struct(*fields).alias("_o"))
-
-    def _versions(self, folder: str, prefix: str) -> list[int]:
+    def _complete(self, folder: str) -> list[str]:
+        """Names of the fully written tables in a folder."""
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
+        found = fs.listStatus(p) if fs.exists(p) else []
+        return [s.getPath().getName() for s in found if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+    def _version(self) -> int:
+        return max((int(name[2:]) for name in self._complete("base")), default=-1)
 
     def ensure(self, initial: DataFrame) -> None:
-        if not self._versions("base", "v="):
+        if self._version() < 0:
             types = {f.name: f.dataType for f in initial.schema.fields}
-            rows = initial.select(*self.columns, F.struct(F.lit(0).alias("src"), *[
-                F.lit(None).cast(types[c] if c in types else "bigint").alias(c)
-                for c in self.order_by]).alias("_o"))
-            rows.write.mode("overwrite").parquet(f"{self.path}/base/v=-1")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch's rows (its folder is rewritten if the batch is replayed)."""
-        self._order(1, rows).write.mode("overwrite").parquet(f"{self.path}/log/b={batch_id}")
-
-    def _resolved(self, upto: int | None = None) -> DataFrame:
-        base_v = self._versions("base", "v=")[-1]
-        logs = [b for b in self._versions("log", "b=") if b > base_v and (upto is None or b <= upto)]
-        df = self.spark.read.parquet(f"{self.path}/base/v={base_v}")
-        for b in logs:
-            df = df.unionByName(self.spark.read.parquet(f"{self.path}/log/b={b}"))
-        if not logs:
-            return df
-        won = df.groupBy(self.key).agg(F.max_by(F.struct(*self.columns, "_o"), F.col("_o")).alias("_w"))
-        return won.select(*[F.col("_w")[c].alias(c) for c in [*self.columns, "_o"]])
-
-    def compact(self, upto: int) -> None:
-        """Write the table as of micro-batch ``upto`` as a new base version."""
-        if self._versions("base", "v=")[-1] >= upto:
-            return
-        self._resolved(upto).write.mode("overwrite").parquet(f"{self.path}/base/v={upto}")
+            order = [F.lit(None).cast(types.get(c, "bigint")).alias(c) for c in self.order_by]
+            rows = initial.select(*self.columns, F.struct(F.lit(0).alias("src"), *order).alias("_o"))
+            rows.write.mode("overwrite").parquet(f"{self.path}/base/v=0")
+
+    def append(self, rows: DataFrame, batch_id: int, stream: str) -> None:
+        """Log one micro-batch of the stream named ``stream``."""
+        order = F.struct(F.lit(1).alias("src"), *self.order_by).alias("_o")
+        rows.select(*self.columns, order).write.mode("overwrite").parquet(f"{self.path}/log/{stream}-{batch_id}")
+
+    def _resolved(self) -> tuple[DataFrame, int, list[str]]:
+        """The current table, the version it starts from and the log folders it includes."""
+        version = self._version()
+        folded = {r.name for r in self.spark.read.parquet(f"{self.path}/folded/v={version}").collect()} if version else set()
+        logs = sorted(set(self._complete("log")) - folded)
+        table = self.spark.read.parquet(f"{self.path}/base/v={version}")
+        if logs:
+            logged = self.spark.read.parquet(*[f"{self.path}/log/{name}" for name in logs])
+            won = table.unionByName(logged).groupBy(self.key).agg(F.max_by(F.struct(*self.columns, "_o"), F.col("_o")).alias("_w"))
+            table = won.select("_w.*")
+        return table, version, sorted(folded | set(logs))
+
+    def compact(self) -> None:
+        """Fold the log into a new version, so that reading stays cheap however long a stream runs."""
+        table, version, logs = self._resolved()
+        if logs and (version == 0 or len(logs) > self.spark.read.parquet(f"{self.path}/folded/v={version}").count()):
+            names = self.spark.createDataFrame([(name,) for name in logs], "name string")
+            names.write.mode("overwrite").parquet(f"{self.path}/folded/v={version + 1}")
+            table.write.mode("overwrite").parquet(f"{self.path}/base/v={version + 1}")
 
     def read(self) -> DataFrame:
-        return self._resolved().select(*self.columns)
+        return self._resolved()[0].select(*self.columns)

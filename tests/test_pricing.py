@@ -8,35 +8,37 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from carads.plans import detail_jobs, model_jobs
+from carads.operators.cleaning import clean_listings
+from carads.plans import model_jobs
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
 def test_held_out_error(spark, name):
-    d = data_dir(name)
-    fp = model_jobs.FairPrice(spark, d)
+    fp = model_jobs.FairPrice(spark, data_dir(name))
     report = fp.report().first()
     assert report.n > 0
     assert report.model_mape <= 0.25
     assert report.model_mape <= 0.6 * report.baseline_mape
     preds = fp.predictions()
-    loaded = detail_jobs.loaded_listings(spark, d)
-    assert preds.count() == loaded.count()
+    assert preds.count() == fp.features.count()
     assert preds.filter(~(F.col("predicted_price") > 0) | F.col("predicted_price").isNull()).count() == 0
     for r in preds.limit(50).collect():
         assert r.held_out == (hashlib.sha256(r.listing_id.encode()).hexdigest()[0] in "01")
 
 
 def test_underpriced_are_below_share(spark):
-    d = data_dir("sf0.01")
-    for r in model_jobs.underpriced_listings(spark, d).collect():
+    found = model_jobs.underpriced_listings(spark, data_dir("sf0.1")).collect()
+    assert found
+    for r in found:
         assert 0 < r.price_mad < model_jobs.UNDERPRICED_SHARE * r.fair_price + 1
 
 
-def test_clean_listings(spark, tables):
-    rows = model_jobs.clean_listings(spark, tables).collect()
-    for r in rows:
-        assert r.year is None or 1950 <= r.year <= 2030
-        assert r.price_mad is None or 1_000 <= r.price_mad <= 5_000_000
-        assert r.mileage_km is None or r.mileage_km >= 0
-        assert r.brand_key is None or r.brand_key == r.brand_key.strip().lower()
+def test_clean_listings(spark):
+    """Values stay as given, implausible ones marked; numbers beyond the types become NULL."""
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/listing_store.parquet").limit(1).drop("price_mad", "year", "doors", "mileage_raw", "brand")
+    values = [(99_999_999, "1949", "5", 87.5, " \u00a0Dacia "), (0, "2015", "06 61 23 45 67 89", 1.999, ""), (120_000, "x", None, 1e30, None)]
+    rows = spark.createDataFrame(values, "price_mad bigint, year string, doors string, mileage_raw double, brand string")
+    got = clean_listings(stored.crossJoin(rows)).select(
+        "price_mad", "odd_price", "year", "odd_year", "doors", "mileage_km", "brand_key").collect()
+    assert {tuple(r) for r in got} == {
+        (99_999_999, True, 1949, True, 5, 87_500, "dacia"), (0, True, 2015, False, None, 1_999, None), (120_000, False, None, None, None, None, None)}
