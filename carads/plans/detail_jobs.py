@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from carads.functions.text import PHONE_PATTERN
 from carads.operators import detail as D
 from carads.operators.merge import once_per_key, upsert_latest as merge_last
-from carads.plans.common import detail_rows, frontier, listing_store, pages, search_store
+from carads.plans.common import detail_rows, frontier, listing_store, pages
 from carads.plans.search_jobs import INSERT_IF_ABSENT_SQL, merged_search_table
 from carads.plans.sql_snippets import PAYLOAD_RE, jbool, jfalsy, jint, jtext
 from carads.plans.sql_snippets import strip_ws as sql_strip
 from carads.session import new_work_dir, reliable_checkpoint
+from carads.sources.page_files import read_page_files
+from carads.sources.tables import spread
 
 
 def _per_page(op, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,6 +119,28 @@ def load_detail_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     return table
 
 
+def load_page_files(spark: SparkSession, folder: str, listings: DataFrame, front: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Upsert the ads of a folder of cached page files into ``listings`` and return the result.
+
+    Files count in code-point order of their names, the last one of a listing wins, and a row's
+    ``url`` is ``data/raw/html/`` and the file name. The table is written to
+    ``<out_dir>/listings``, with ``stats`` (store counters for it and the frontier ``front``)
+    and ``stored`` (how many pages gave a listing) beside it.
+    """
+    from carads.plans.store_jobs import store_counts
+
+    base = out_dir or new_work_dir(spark, "page_file_load")
+    files = read_page_files(spark, folder).select(
+        "file_name", F.concat(F.lit("data/raw/html/"), "file_name").alias("url"), F.col("modified_at").alias("fetched_at"),
+        F.lit(0).cast("bigint").alias("seq"), "html")
+    ads = reliable_checkpoint(D.parse_detail_pages(spread(files), extra=["file_name"]).filter(F.col("listing_id") != ""))
+    merge_last(listings, ads, "listing_id", ["file_name"]).write.mode("overwrite").parquet(f"{base}/listings")
+    table = spark.read.parquet(f"{base}/listings")
+    store_counts(table, front).write.mode("overwrite").parquet(f"{base}/stats")
+    ads.agg(F.count(F.lit(1)).alias("stored")).write.mode("overwrite").parquet(f"{base}/stored")
+    return table
+
+
 def listings_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """The listings table rebuilt from the stored table and detail fetches made up to ``as_of``.
 

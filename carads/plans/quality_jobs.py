@@ -14,6 +14,7 @@ from carads.plans.detail_jobs import DETAIL_PAGES_CTE, DETAIL_SELECT
 from carads.plans.search_jobs import SEARCH_ITEMS_CTE
 from carads.plans.sql_snippets import PAYLOAD_RE
 from carads.session import new_work_dir
+from carads.sources.tables import read_table
 
 
 def validate_page_fetches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -164,3 +165,36 @@ SELECT seq, url, search_page,
        CASE WHEN failed THEN 'failed' WHEN payload IS NULL THEN 'no_payload'
             WHEN NOT json_valid(payload) THEN 'bad_json' ELSE 'no_listings' END AS reason
 FROM pl WHERE seq NOT IN (SELECT seq FROM s) AND seq NOT IN (SELECT seq FROM a)"""
+
+
+def fetch_failures_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed fetches per kind of run and cause, with the URLs concerned, how many failures a
+    later fetch made good, and the seconds they cost."""
+    log = once_per_key(read_table(spark, tables_dir, "fetch_log"), ["seq"])
+    table = read_table(spark, tables_dir, "page_fetches")
+    failed = once_per_key(table.filter(F.col("html").isNull()).select("seq", "url", "run_kind"), ["seq"])
+    last_good = table.filter(F.col("html").isNotNull()).groupBy("url").agg(F.max("seq").alias("last_good"))
+    status = F.col("http_status")
+    cause = (
+        F.when(F.col("elapsed_ms").isNull(), "unlogged").when(status.isin(404, 410), "gone").when(status.isin(403, 429), "blocked")
+        .when(status.isNotNull(), "bad_status").when(F.lower("error").contains("timed out"), "timeout").otherwise("no_answer")
+    )
+    rows = failed.join(log, "seq", "left").join(last_good, "url", "left").withColumn("cause", cause)
+    return rows.groupBy("run_kind", "cause").agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("url").alias("urls"),
+        F.count_if(F.col("last_good") > F.col("seq")).cast("bigint").alias("recovered"),
+        (F.coalesce(F.sum("elapsed_ms"), F.lit(0)) / 1000).cast("double").alias("lost_seconds"),
+    )
+
+
+FETCH_FAILURES_BY_CAUSE_SQL = """
+WITH log AS (SELECT DISTINCT seq, http_status, error, elapsed_ms FROM fetch_log),
+failed AS (SELECT DISTINCT seq, url, run_kind FROM page_fetches WHERE html IS NULL)
+SELECT f.run_kind,
+       CASE WHEN l.seq IS NULL THEN 'unlogged' WHEN http_status IN (404, 410) THEN 'gone' WHEN http_status IN (403, 429) THEN 'blocked'
+            WHEN http_status IS NOT NULL THEN 'bad_status' WHEN error ILIKE '%timed out%' THEN 'timeout' ELSE 'no_answer' END AS cause,
+       count(*) AS failures, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM page_fetches p WHERE p.url = f.url AND p.html IS NOT NULL AND p.seq > f.seq)) AS recovered,
+       (coalesce(sum(elapsed_ms), 0) / 1000)::DOUBLE AS lost_seconds
+FROM failed f LEFT JOIN log l ON l.seq = f.seq GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ shares no parsing code with the Spark jobs it checks.
 
 from __future__ import annotations
 
-from carads.functions.text import ASCII_EQUIVALENTS, DIGIT, DISTANCE_PATTERN, NON_ASCII_DIGITS, WS
+from carads.functions.text import ASCII_EQUIVALENTS, DIGIT, NON_ASCII_DIGITS, WS
 
 
 def jtext(doc: str, path: str) -> str:
@@ -32,8 +32,12 @@ def jint(doc: str, path: str) -> str:
     return f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({jtext(doc, path)} AS BIGINT) END"
 
 
+#: A run of digits, white space, dots and commas before "km"; RE2 takes linear time as it is.
+DISTANCE_RE = f"([{DIGIT}{WS}.,]+)[kK\\x{{212A}}][mM]"
+
+
 def distance(text: str) -> str:
-    digits = (f"translate(regexp_replace(regexp_extract({text}, '{DISTANCE_PATTERN}', 1), '[^{DIGIT}]', '', 'g'), "
+    digits = (f"translate(regexp_replace(regexp_extract({text}, '{DISTANCE_RE}', 1), '[^{DIGIT}]', '', 'g'), "
               f"'{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}')")
     return f"CASE WHEN {text} IS NOT NULL AND {text} <> '' THEN TRY_CAST(nullif({digits}, '') AS BIGINT) END"
 

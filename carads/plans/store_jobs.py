@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carads.functions.text import WS
 from carads.operators import frontier as FR
 from carads.plans.common import frontier, listing_store, pages
-from carads.session import new_work_dir
+from carads.session import new_work_dir, reliable_checkpoint
 from carads.sources import page_store as PS
 from carads.sources.tables import read_table
 from carads.sources.url_lists import read_url_list as url_lines
@@ -68,6 +68,25 @@ def fetch_seed_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return probed
 
 
+def fetch_seed_pages(spark: SparkSession, urls: DataFrame, store_path: str, downloads: DataFrame) -> DataFrame:
+    """Take the pages of ``urls`` from the page store at ``store_path``, and missing ones from ``downloads``.
+
+    ``downloads`` holds what the downloader brought, one row per URL (``url, seq, fetched_at,
+    html``; a failure has no ``html``). Downloaded pages join the store, so the next run finds
+    them; failures never do. Returns ``url, cache_key, outcome, n_chars`` per distinct URL, with
+    outcome ``cached``, ``downloaded`` or ``failed``.
+    """
+    keyed = PS.with_cache_key(urls.select("url").distinct())
+    known = spark.read.parquet(store_path).select("cache_key", F.lit(True).alias("cached"))
+    probed = reliable_checkpoint(keyed.join(known, "cache_key", "left"))  # as the store was before this run
+    missing = probed.filter(F.col("cached").isNull()).select("url")
+    store = PS.append_page_store(spark, downloads.join(missing, "url", "left_semi"), store_path)
+    lengths = store.select("cache_key", F.length("html").alias("n_chars"))
+    outcome = F.when(F.col("cached"), "cached").when(F.col("n_chars").isNotNull(), "downloaded").otherwise("failed")
+    return probed.join(lengths, "cache_key", "left").select(
+        "url", "cache_key", outcome.alias("outcome"), F.coalesce("n_chars", F.lit(0)).cast("int").alias("n_chars"))
+
+
 def _probe_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     urls = PS.with_cache_key(read_url_list(spark, tables_dir))
     lengths = _page_lengths(spark, tables_dir).withColumn("_hit", F.lit(True))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, html``: one row per ``*.html`` file of ``folder``, decoded as UTF-8."""
+    """``file_name, html, modified_at``: one row per ``*.html`` file of ``folder``, decoded as UTF-8."""
     df = spark.read.option("pathGlobFilter", "*.html").option("wholetext", "true").text(folder)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("html"))
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("html"),
+                     F.col("_metadata.file_modification_time").alias("modified_at"))
