@@ -48,9 +48,8 @@ def page_outcomes(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def validate_pages(pages: DataFrame) -> DataFrame:
     """``seq, reason, n_rows`` for each broken rule: ``key_missing``, ``key_mismatch`` and
-    ``replayed`` (the seq is delivered more than once). Failed fetches are not checked."""
-    ok = pages.filter(F.col("html").isNotNull()).select("seq", "url", "cache_key")
-    per_seq = ok.groupBy("seq").agg(
+    ``replayed`` (the seq is delivered more than once). Failed fetches are checked like any other row."""
+    per_seq = pages.select("seq", "url", "cache_key").groupBy("seq").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.col("cache_key").isNull().cast("int")).alias("missing"),
         F.max((F.col("cache_key").isNotNull() & (F.col("cache_key") != cache_key(F.col("url")))).cast("int"))

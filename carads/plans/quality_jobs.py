@@ -20,13 +20,16 @@ from carads.sources.tables import read_table
 def validate_page_fetches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report ``(seq, reason, n_rows)`` for pages breaking the page-table rules, write the
     reported rows to a quarantine table and a clean page table with one row per seq."""
-    p = pages(spark, tables_dir)
+    p = read_table(spark, tables_dir, "page_fetches")
     reasons = Q.validate_pages(p)
     base = out_dir or new_work_dir(spark, "validated_pages")
     reasons.write.mode("overwrite").parquet(f"{base}/reasons")
     reported = spark.read.parquet(f"{base}/reasons")
     p.join(reported.select("seq").distinct(), "seq", "left_semi").write.mode("overwrite").parquet(f"{base}/quarantine")
-    once_per_key(p, ["seq"]).write.mode("overwrite").parquet(f"{base}/clean")
+    # Only replayed pages are compared with each other; the rest pass through.
+    replayed = reported.filter("reason = 'replayed'").select("seq")
+    clean = p.join(replayed, "seq", "left_anti").unionByName(once_per_key(p.join(replayed, "seq", "left_semi"), ["seq"]))
+    clean.write.mode("overwrite").parquet(f"{base}/clean")
     return reported
 
 
@@ -119,7 +122,7 @@ VALIDATE_PAGE_FETCHES_SQL = """
 WITH per AS (
   SELECT seq, count(*) AS n, bool_or(cache_key IS NULL) AS missing,
          bool_or(cache_key IS NOT NULL AND cache_key <> substr(sha256(url), 1, 16)) AS mismatch
-  FROM page_fetches WHERE html IS NOT NULL GROUP BY seq)
+  FROM page_fetches GROUP BY seq)
 SELECT seq, 'key_missing' AS reason, 1::BIGINT AS n_rows FROM per WHERE missing
 UNION ALL SELECT seq, 'key_mismatch', 1::BIGINT FROM per WHERE mismatch
 UNION ALL SELECT seq, 'replayed', n::BIGINT FROM per WHERE n > 1

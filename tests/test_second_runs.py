@@ -84,3 +84,12 @@ def test_utc_text_in_a_zone_that_repeats_hours(spark):
         assert spark.range(1).select(utc_text(at, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0] == "2024-03-10 02:00:00.000000"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_clean_page_table_has_each_page_once(spark, tmp_path):
+    from carads.plans import quality_jobs
+
+    pages = spark.read.parquet(f"{data_dir('odd')}/page_fetches.parquet")
+    quality_jobs.validate_page_fetches(spark, data_dir("odd"), str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert clean.columns and sorted(r.seq for r in clean.select("seq").collect()) == sorted(r.seq for r in pages.select("seq").distinct().collect())
