@@ -3,8 +3,8 @@
 A linear model predicts the logarithm of the asking price from the cleaned attributes
 (brand, model, year, kilometres, fuel, gearbox, condition, ...), so each attribute acts as
 a multiplicative factor. Text attributes are hashed to a fixed number of features, so no
-vocabulary is gathered; the Huber loss keeps placeholder prices from pulling the fit; and
-numbers enter through bounded transforms, so no value moves a prediction without limit.
+vocabulary is gathered and the normal equations, of a fixed size, are solved after one pass.
+Numbers and prices enter through bounded transforms, so no value moves a prediction without limit.
 """
 
 from __future__ import annotations
@@ -21,7 +21,11 @@ CATEGORICAL = ["brand_key", "model_key", "fuel", "transmission", "condition", "o
 #: Bounds between which a number can move a prediction.
 BOUNDS = {"year": (1980, 2030), "log_km": (0, 14), "doors": (0, 10), "fiscal_power_cv": (0, 60), "n_photos": (0, 50), "n_options": (0, 50),
           "seller_active_ads": (0, 1000)}
-HASHED_FEATURES = 1 << 13
+HASHED_FEATURES = 1 << 11
+#: Prices are learned as the logarithm of their ratio to this one ...
+USUAL_PRICE_MAD = 100_000
+#: ... which counts up to this size, so placeholder prices (1, 99999999) hardly pull the fit.
+FARTHEST = 4.0
 
 
 def is_held_out(listing_id) -> Column:
@@ -39,18 +43,18 @@ def _bounded(name: str) -> list[Column]:
 def features(listings: DataFrame) -> DataFrame:
     """Per listing: its id, brand, model and price, the hold-out flag, the label and the model's features."""
     clean = clean_listings(listings).withColumn("log_km", F.log1p(F.greatest("mileage_km", F.lit(0))))
-    kept = clean.select("listing_id", F.col("brand_key").alias("brand"), F.col("model_key").alias("model"), F.col("year").alias("model_year"),
+    ratio = F.log(F.col("price_mad") / USUAL_PRICE_MAD)
+    return clean.select("listing_id", F.col("brand_key").alias("brand"), F.col("model_key").alias("model"), F.col("year").alias("model_year"),
                         F.col("price_mad").alias("asked"), is_held_out(F.col("listing_id")).alias("held_out"),
-                        F.when(F.col("price_mad") > 0, F.log("price_mad")).alias("label"),
+                        F.when(F.col("price_mad") > 0, F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), ratio))).alias("label"),
                         *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in CATEGORICAL],
                         *[c for name in BOUNDS for c in _bounded(name)])
-    return kept
 
 
 def pipeline(reg: float = 0.001) -> Pipeline:
     numbers = [c for name in BOUNDS for c in (name, f"no_{name}")]
     hashed = FeatureHasher(inputCols=CATEGORICAL + numbers, outputCol="features", numFeatures=HASHED_FEATURES)
-    linear = LinearRegression(labelCol="label", featuresCol="features", regParam=reg, loss="huber", solver="l-bfgs", maxIter=200)
+    linear = LinearRegression(labelCol="label", featuresCol="features", regParam=reg, solver="normal")
     return Pipeline(stages=[hashed, linear])
 
 
@@ -61,7 +65,7 @@ def train(feats: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, feats: DataFrame) -> DataFrame:
     """``feats`` with ``predicted_price``, a positive double."""
-    return model.transform(feats).withColumn("predicted_price", F.exp("prediction"))
+    return model.transform(feats).withColumn("predicted_price", F.exp("prediction") * USUAL_PRICE_MAD)
 
 
 def held_out_error(scored: DataFrame, low: int = 10_000, high: int = 2_000_000) -> DataFrame:
