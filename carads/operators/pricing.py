@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carads.operators.cars import label_titles
 from carads.operators.cleaning import clean_listings
 
 CATEGORICAL = ["brand_key", "model_key", "fuel", "transmission", "condition", "origin", "city", "seller_type", "first_owner", "is_premium"]
@@ -78,3 +79,30 @@ def held_out_error(scored: DataFrame, low: int = 10_000, high: int = 2_000_000)
         F.median(F.abs(F.col("predicted_price") - F.col("asked")) / F.col("asked")).alias("model_mape"),
         F.median(F.abs(F.col("median_price") - F.col("asked")) / F.col("asked")).alias("baseline_mape"),
     )
+
+
+#: What search pages tell about a car, beside brand and model.
+SHOWN = ["title", "price_mad", "year", "fuel", "transmission", "city", "seller_type", "is_premium", "n_photos"]
+
+
+def shown_features(listings: DataFrame) -> DataFrame:
+    """:func:`features` of listings known only by ``listing_id, brand, model, mileage_raw`` and :data:`SHOWN`."""
+    unknown = {c: "string" for c in ("condition", "origin", "first_owner", "doors", "fiscal_power")}
+    unknown |= {"seller_active_ads": "bigint", "equipment": "array<string>"}
+    shown = listings.select("listing_id", "brand", "model", "mileage_raw", *SHOWN)
+    return features(shown.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()}))
+
+
+def train_for_search(listings: DataFrame) -> PipelineModel | None:
+    """A model that prices search results, fitted on every priced row of a listings table; None without any."""
+    feats = shown_features(listings).filter("asked > 0")
+    return None if feats.isEmpty() else pipeline().fit(feats)
+
+
+def price_search_rows(model: PipelineModel | None, rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Search ``rows``, one per ``listing_id``, with ``predicted_price``; ``models`` are the brands and models a title may name."""
+    if model is None:
+        return rows.withColumn("predicted_price", F.lit(None).cast("double"))
+    labels = label_titles(rows, models).withColumnsRenamed({"brand_key": "brand", "model_key": "model"})
+    shown = rows.join(labels, "listing_id").withColumn("mileage_raw", F.col("mileage_km") / 1000)
+    return rows.join(predict(model, shown_features(shown)).select("listing_id", "predicted_price"), "listing_id")

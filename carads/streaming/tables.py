@@ -14,7 +14,7 @@ corrupt them:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,16 @@ class FirstWinsTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def append_new(self, rows: DataFrame, order_by: Sequence[str]) -> None:
-        """Append, for each key not yet present, its first row in ``order_by`` order."""
-        ordered = F.struct(*order_by)
-        firsts = rows.groupBy(self.key).agg(F.min_by(F.struct(*self.columns), ordered).alias("_w"))
-        firsts = firsts.select(*[F.col("_w")[c].alias(c) for c in self.columns])
+    def append_new(self, rows: DataFrame, order_by: Sequence[str], complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Append, for each key not yet present, its first row in ``order_by`` order.
+
+        ``complete`` adds columns of the table that ``rows`` lack, to the new rows only.
+        """
+        kept = rows.columns if complete else self.columns
+        firsts = rows.groupBy(self.key).agg(F.min_by(F.struct(*kept), F.struct(*order_by)).alias("_w"))
+        firsts = firsts.select(*[F.col("_w")[c].alias(c) for c in kept])
         new = firsts.join(self.read().select(self.key), self.key, "left_anti")
-        new.write.mode("append").parquet(self.path)
+        (complete(new) if complete else new).select(*self.columns).write.mode("append").parquet(self.path)
 
 
 class LatestWinsTable:

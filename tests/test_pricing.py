@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carads.operators.cleaning import clean_listings
 from carads.plans import model_jobs
+from carads.streaming import jobs as stream_jobs
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
@@ -42,3 +43,15 @@ def test_clean_listings(spark):
         "price_mad", "odd_price", "year", "odd_year", "doors", "mileage_km", "brand_key").collect()
     assert {tuple(r) for r in got} == {
         (99_999_999, True, 1949, True, 5, 87_500, "dacia"), (0, True, 2015, False, None, 1_999, None), (120_000, False, None, None, None, None, None)}
+
+
+def test_new_listings_are_priced_once(spark, tmp_path):
+    folder = data_dir("sf0.1")
+    priced = stream_jobs.price_new_listings(spark, folder, str(tmp_path))
+    error = spark.read.parquet(str(tmp_path / "error")).first()
+    assert error.n > 0 and error.model_error <= 0.25 and error.model_error <= 0.6 * error.median_price_error
+    new = stream_jobs.new_listing_alerts(spark, folder).select("listing_id", "first_seen_at", "url", "price_mad")
+    assert priced.filter("predicted_price > 0 and predicted_price < 1e12").count() == new.count()
+    assert priced.drop("predicted_price").exceptAll(new).isEmpty()
+    again = stream_jobs.price_new_listings(spark, folder, str(tmp_path))
+    assert again.count() == new.count()
