@@ -1,6 +1,6 @@
 """Keyed tables that streaming jobs write, micro-batch by micro-batch, on shared storage.
 
-Both kinds are written only by appending files, so a micro-batch that is run again
+Both kinds are written only by adding files, so a micro-batch that is run again
 after a failure (Structured Streaming replays the last uncommitted batch) cannot
 corrupt them:
 
@@ -19,22 +19,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carads.session import path_exists
+
+def _folders(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """Names of the tables in a folder, fully written ones or all."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return [s.getPath().getName() for s in found if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
 
 
 class FirstWinsTable:
-    """A table keyed by ``key`` whose rows never change once written."""
+    """A table keyed by ``key`` whose rows never change once written.
+
+    New rows are appended to the newest fully written version, ``<path>/v=<n>``.
+    :meth:`compact` writes the next version in few files, sorted by key; earlier versions are
+    left for readers that still use them and can be removed later. One stream writes at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
         self.spark, self.path, self.key, self.columns = spark, path, key, list(columns)
 
+    def _versions(self, complete: bool = True) -> list[int]:
+        return [int(name[2:]) for name in _folders(self.spark, self.path, complete) if name.startswith("v=")]
+
+    def _write_version(self, rows: DataFrame) -> None:
+        # A version that a stopped run left unfinished keeps its number.
+        rows.select(*self.columns).write.parquet(f"{self.path}/v={max(self._versions(complete=False), default=-1) + 1}")
+
+    @property
+    def folder(self) -> str:
+        """The newest version's folder, a plain Parquet table."""
+        return f"{self.path}/v={max(self._versions())}"
+
     def ensure(self, initial: DataFrame) -> None:
         """Write the starting table once; later runs find it and keep it."""
-        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
-            initial.select(*self.columns).write.mode("overwrite").parquet(self.path)
+        if not self._versions():
+            self._write_version(initial)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self.folder)
+
+    def compact(self) -> None:
+        """Put the files of many micro-batches together, so that looking up keys stays cheap."""
+        self._write_version(self.read().repartitionByRange(self.key).sortWithinPartitions(self.key))
 
     def append_new(self, rows: DataFrame, order_by: Sequence[str], complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Append, for each key not yet present, its first row in ``order_by`` order.
@@ -45,7 +73,7 @@ class FirstWinsTable:
         firsts = rows.groupBy(self.key).agg(F.min_by(F.struct(*kept), F.struct(*order_by)).alias("_w"))
         firsts = firsts.select(*[F.col("_w")[c].alias(c) for c in kept])
         new = firsts.join(self.read().select(self.key), self.key, "left_anti")
-        (complete(new) if complete else new).select(*self.columns).write.mode("append").parquet(self.path)
+        (complete(new) if complete else new).select(*self.columns).write.mode("append").parquet(self.folder)
 
 
 class LatestWinsTable:
@@ -65,12 +93,7 @@ class LatestWinsTable:
         self.columns, self.order_by = list(columns), list(order_by)
 
     def _complete(self, folder: str) -> list[str]:
-        """Names of the fully written tables in a folder."""
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = fs.listStatus(p) if fs.exists(p) else []
-        return [s.getPath().getName() for s in found if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+        return _folders(self.spark, f"{self.path}/{folder}")
 
     def _version(self) -> int:
         return max((int(name[2:]) for name in self._complete("base")), default=-1)
