@@ -3,7 +3,9 @@
 A page becomes text blocks. Each block's features give it a score for being article text or
 boilerplate, which is its capacity to one of two terminals; blocks that are neighbours on the
 page or siblings in the document tree are tied to each other. The minimum cut then
-separates article from boilerplate at the least total cost.
+separates article from boilerplate at the least total cost. Forms, footers and classes such as
+"sidebar" cost a region as much as several long paragraphs gain it; where such a mark covers
+most of the article it is about the page's layout and costs nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +30,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content.
 EMPTY = frozenset("hr".split())
-#: Elements that hold boilerplate, whatever is in them.
+#: Elements that speak for boilerplate.
 BOILERPLATE = frozenset("nav footer aside form menu dialog search".split())
 #: Words in a class, id or role that speak for boilerplate.
 HINTS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
@@ -38,16 +41,27 @@ ARRANGED = frozenset("blockquote dd dl dt figure figcaption li ol p pre table tb
 #: Elements that a new one of the same group ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-CERTAIN = 1e6
+#: What a mark of boilerplate costs a region; a long paragraph without links gains 3.2.
+MARKED = 25.0
 NEIGHBOURS = 0.5
 SIBLINGS = 1.0
+#: Least part of the page's text in a marked ``article`` or ``main`` that counts as the page's article.
+LEAST_SHARE = 0.2
 
 
 @dataclass
 class Element:
     name: str
-    boilerplate: bool
-    article: bool
+    parent: Element | None = None
+    article: bool = False
+    #: What speaks for boilerplate: its name or classes.
+    marks: frozenset[str] = frozenset()
+    #: Its first block and the one after its last.
+    first: int = 0
+    last: int | None = None
+    #: Whether it or an element around it has marks, and whether these speak against its text.
+    marked: bool = False
+    boilerplate: bool = False
     #: The section it belongs to, itself unless it is a list, table or quotation.
     section: Element | None = None
 
@@ -85,22 +99,24 @@ def main_text(html: str) -> str:
 
 def page_regions(html: str) -> list[Region]:
     """The page's text in blocks, with what speaks for (above 0) or against each region."""
-    root = Element("html", False, False)
+    root = Element("html")
     opened: Counter[str] = Counter()
-    stack, regions, pieces, linked, in_link, at = [root], [], [], 0, False, 0
+    stack, elements, blocks, pieces, linked, in_link, at = [root], [root], [], [], 0, False, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            parent = stack[-2] if stack[-1].name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and len(stack) > 1 else stack[-1]
-            if not regions or regions[-1].parent is not parent or parent.boilerplate != stack[-1].boilerplate:
-                regions.append(Region(parent if parent.boilerplate == stack[-1].boilerplate else stack[-1]))
-            regions[-1].blocks.append(text)
-            regions[-1].score += _score(text, min(1.0, linked / len(text)), stack[-1])
+            blocks.append((text, min(1.0, linked / len(text)), stack[-1]))
         pieces.clear()
         linked = 0
 
+    def end_element() -> str:
+        element = stack.pop()
+        element.last = len(blocks)
+        opened[element.name] -= 1
+        return element.name
+
     while tag := _TAG.search(html, at):
         pieces.append(html[at : tag.start()])
         linked += in_link * (tag.start() - at)
@@ -118,36 +134,73 @@ def page_regions(html: str) -> list[Region]:
             end_block()
             in_link = False
             if tag[1]:
-                while opened[name]:
-                    opened[(closed := stack.pop().name)] -= 1
-                    if closed == name:
-                        break
+                while opened[name] and end_element() != name:
+                    pass
             else:
                 if stack[-1].name == "p" or stack[-1].name in CLOSED_BY.get(name, ()):
-                    opened[stack.pop().name] -= 1
+                    end_element()
                 if name not in EMPTY:
                     opened[name] += 1
-                    stack.append(_element(name, tag[3], stack[-1]))
+                    stack.append(_element(name, tag[3], stack[-1], len(blocks)))
+                    elements.append(stack[-1])
     pieces.append(html[at:])
     end_block()
+    _find_boilerplate(elements, blocks)
+    regions: list[Region] = []
+    for text, links, element in blocks:
+        parent = element.parent if element.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else element
+        parent = parent if parent.boilerplate == element.boilerplate else element
+        if not regions or regions[-1].parent is not parent:
+            regions.append(Region(parent, score=-MARKED * parent.boilerplate))
+        regions[-1].blocks.append(text)
+        regions[-1].score += _score(text, links, element)
     return regions
 
 
-def _element(name: str, attributes: str, parent: Element) -> Element:
-    words = {w for hint in _HINT.findall(attributes) for w in re.split(r"[^a-z]+", "".join(hint).lower())} if attributes else set()
-    article = parent.article or name in ("article", "main")
-    own = name in BOILERPLATE or name == "header" and not parent.article or name not in ("html", "body", "main", "article") and bool(words & HINTS)
-    element = Element(name, parent.boilerplate or own, article)
+def _element(name: str, attributes: str, parent: Element, first: int) -> Element:
+    marks = set()
+    if name in BOILERPLATE or name == "header" and not parent.article:
+        marks.add(name)
+    if attributes and name not in ("html", "body", "main", "article"):
+        classes = " ".join("".join(hint) for hint in _HINT.findall(attributes)).lower().split()
+        marks.update("." + c for c in classes if not HINTS.isdisjoint(re.split(r"[^a-z]+", c)))
+    element = Element(name, parent, parent.article or name in ("article", "main"), frozenset(marks), first, marked=parent.marked or bool(marks))
     element.section = (parent.section or parent) if name in ARRANGED else element
     return element
 
 
+def _find_boilerplate(elements: list[Element], blocks: list[tuple[str, float, Element]]) -> None:
+    """Set ``boilerplate`` where an element or one around it has a mark that does not cover most of the article."""
+    sizes = [0.0, *accumulate(len(text) * (1 - links) for text, links, _ in blocks)]
+
+    def span(element: Element) -> tuple[int, int]:
+        return element.first, len(blocks) if element.last is None else element.last
+
+    def size(first: int, last: int) -> float:
+        return sizes[last] - sizes[first] if first < last else 0.0
+
+    start, end, named = 0, len(blocks), False
+    for name in ("main", "article"):  # not a teaser in a sidebar
+        found = [span(e) for e in elements if e.name == name and size(*span(e)) > LEAST_SHARE * sizes[-1] * e.marked]
+        if found:
+            (start, end), named = max(found, key=lambda x: size(*x)), True
+    covered: Counter[str] = Counter()
+    reached: Counter[str] = Counter()
+    for element in elements:
+        first, last = span(element)
+        for mark in element.marks:  # in page order, so that text in two elements with one mark counts once
+            covered[mark] += size(max(first, start, reached[mark]), min(last, end))
+            reached[mark] = max(reached[mark], last)
+    # A page that is all footer has no article; one that is all form may have.
+    layout = {mark for mark, covers in covered.items() if covers > size(start, end) / 2 and (named or mark == "form" or mark[0] == ".")}
+    for element in elements[1:]:
+        element.boilerplate = element.parent.boilerplate or not element.marks <= layout
+
+
 def _score(text: str, linked: float, element: Element) -> float:
     """Evidence for article text: its place, its length and marks, and few links."""
-    if element.boilerplate:
-        return -CERTAIN
     words = text.count(" ") + 1
-    score = 4.0 if element.article else -0.3
+    score = 4.0 if element.article and not element.boilerplate else -0.3
     return score + min(words, 36) / 12 + (text[-1] in ".!?:\"'”»…") * 0.5 + (element.name[0] == "h") * 0.5 - 4 * linked
 
 
@@ -160,19 +213,16 @@ def label(regions: list[Region]) -> list[bool]:
         room[a][b] = room[a].get(b, 0) + there
         room[b][a] = room[b].get(a, 0) + back
 
-    last, latest = None, {}
+    latest: dict[tuple[bool, int | None], int] = {}
     for i, region in enumerate(regions):
-        if region.parent.boilerplate:
-            tie(i, rest, -region.score, 0)
-            continue  # nothing is learned from its neighbourhood
         tie(article, i, max(region.score, 0), 0)
         tie(i, rest, max(-region.score, 0), 0)
-        if last is not None:
-            tie(last, i, NEIGHBOURS, NEIGHBOURS)
-        section = id(region.parent.section)
-        if section in latest:
-            tie(latest[section], i, SIBLINGS, SIBLINGS)
-        last = latest[section] = i
+        # An advertisement between two paragraphs says nothing about them: marked regions are tied to each other.
+        for section, strength in ((None, NEIGHBOURS), (id(region.parent.section), SIBLINGS)):
+            key = region.parent.boilerplate, section
+            if key in latest:
+                tie(latest[key], i, strength, strength)
+            latest[key] = i
     while True:  # blocking flows over shortest paths
         depth, queue = {article: 0}, deque([article])
         while queue:

@@ -264,6 +264,25 @@ def test_main_text():
     assert main_text("") == "" and main_text("<p>" + "<div " * 3000) == ""
 
 
+STORY = [f"Paragraph {i} of the story has enough words to be read as a part of its text." for i in range(12)]
+
+
+@pytest.mark.parametrize("around", [
+    "<form id=aspnetForm>{}</form>", "<div class='content has-sidebar'>{}</div>", "<div class='no-sidebar'><article>{}</article></div>",
+    "<form><div class=page-widget><main>{}</main></div></form>"])
+def test_marked_wrappers_keep_the_article(around):
+    story = "".join(f"<p>{p}</p>" for p in STORY[:5])
+    page = around.format(story + "<div class=sidebar>Read this other story too.</div>") + "<div class=comments><p>A reader's comment.</p></div>"
+    assert main_text(page).split("\n\n") == STORY[:5]
+
+
+def test_marks_are_weighed_against_text():
+    many, few = ("".join(f"<p>{p} {p} {p}</p>" for p in part) for part in (STORY, STORY[:2]))
+    article = "<article>" + many * 2 + "</article>"
+    assert len(main_text(article + f"<div class=related>{many}</div>").split("\n\n")) == 36
+    assert len(main_text(article + f"<div class=related>{few}</div>").split("\n\n")) == 24
+
+
 def test_pages_without_html(spark):
     got = extract_text(spark.createDataFrame([(1, None, None), (2, "u", ""), (2, "u", "<p>Some plain text on a page.")], "page_id long, url string, html string"))
     assert sorted((r.page_id, r.url or "", r.text, r.n_chars) for r in got.collect()) == [
