@@ -23,8 +23,12 @@ from pyspark.sql import DataFrame
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-#: Elements whose content is never text of the page.
-UNSEEN = frozenset("script style head noscript template svg math iframe object select button textarea canvas audio video".split())
+#: Elements whose content has no tags: without an end tag, they go on to the end of the page.
+RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
+#: Elements that can hold others of their name.
+NESTED = frozenset("template svg math object".split())
+#: Elements whose content is never text of the page. A head has no other text than that of these.
+UNSEEN = RAW | NESTED | frozenset("noscript select button canvas audio video".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
@@ -97,6 +101,41 @@ def main_text(html: str) -> str:
     return "\n\n".join(block for region, article in zip(regions, label(regions)) if article for block in region.blocks)
 
 
+def _tags(html: str) -> list[list]:
+    """Every tag outside raw text, and where the page's text goes on after it.
+
+    That is after the end tag for elements in ``UNSEEN``. One that is never closed ends at the
+    next block, or hides nothing if there is none.
+    """
+    tags: list[list] = []
+    opened: dict[str, list[int]] = {name: [] for name in UNSEEN}
+    unsure: set[int] = set()  # open, with no block since
+    at = 0
+    while tag := _TAG.search(html, at):
+        at = tag.end()
+        name = (tag[2] or "").lower()
+        if name in BLOCKS:
+            for i in unsure:
+                tags[i][1] = tag.start()
+            unsure.clear()
+        elif name in UNSEEN and tag[1]:
+            if opened[name]:
+                closed = opened[name].pop()
+                tags[closed][1] = at
+                unsure.discard(closed)
+        elif name in UNSEEN and not tag[3].endswith("/"):
+            if name in RAW:
+                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            else:
+                if name not in NESTED:
+                    opened[name].clear()
+                opened[name].append(len(tags))
+                unsure.add(len(tags))
+        tags.append([tag, at])
+    return tags
+
+
 def page_regions(html: str) -> list[Region]:
     """The page's text in blocks, with what speaks for (above 0) or against each region."""
     root = Element("html")
@@ -117,16 +156,14 @@ def page_regions(html: str) -> list[Region]:
         opened[element.name] -= 1
         return element.name
 
-    while tag := _TAG.search(html, at):
+    for tag, then in _tags(html):
+        if tag.start() < at:
+            continue  # in an unseen element
         pieces.append(html[at : tag.start()])
         linked += in_link * (tag.start() - at)
-        at = tag.end()
+        at = then
         name = (tag[2] or "").lower()
-        if name in UNSEEN and not tag[1]:
-            if not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-        elif name == "a":
+        if name == "a":
             in_link = not tag[1]
         elif name == "br":
             pieces.append(" ")

@@ -283,6 +283,17 @@ def test_marks_are_weighed_against_text():
     assert len(main_text(article + f"<div class=related>{few}</div>").split("\n\n")) == 24
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<head><script>'</head>'</script><title>T</title>", "<title>T</title>", "<div><button>Go</div>",
+    "<select><option>One", "<object data=x>", "<button>Go<p>" + STORY[0] + "</p><button>Stop</button>", "<svg><svg></svg><text>No</text></svg>"])
+def test_missing_end_tags_hide_no_text(before):
+    page = before + "".join(f"<p>{p}</p>" for p in STORY[1:4])
+    assert main_text(page).split("\n\n") == STORY[0 if STORY[0] in before else 1 : 4]
+    assert main_text(f"<p>{STORY[0]} <button>{STORY[1]}") == f"{STORY[0]} {STORY[1]}"
+    assert main_text(f"<p>{STORY[0]} <button>Go</button>{STORY[1]}<p>") == f"{STORY[0]} {STORY[1]}"
+    assert main_text(f"<p>{STORY[0]}</p><script>{STORY[1]}<p>{STORY[2]}") == STORY[0]
+
+
 def test_pages_without_html(spark):
     got = extract_text(spark.createDataFrame([(1, None, None), (2, "u", ""), (2, "u", "<p>Some plain text on a page.")], "page_id long, url string, html string"))
     assert sorted((r.page_id, r.url or "", r.text, r.n_chars) for r in got.collect()) == [
