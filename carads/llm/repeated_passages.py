@@ -1,10 +1,10 @@
-"""Remove passages that an earlier document already has, by hashing lines.
+"""Remove passages that an earlier document already has, by hashing stretches of text.
 
-Lines are the units; a long line is cut further where its own words say so (at the least
-word hash of every ``CUT`` consecutive words), so a passage is also found when it stands in
-the middle of other text. Unit digests are grouped over all documents, the earliest
-document keeps its copy, and later ones lose every run of repeated units that is long
-enough to be a passage. Common short lines stay.
+Lines are cut where their own words say so (at the least word hash of every ``CUT``
+consecutive words), so a passage is cut alike wherever it stands. From each cut, a stretch goes
+on to the first cut that makes it long enough to be a passage. Stretch digests are grouped over
+all documents, the earliest document keeps its copy, and later ones lose what repeated
+stretches cover. Common short lines and phrases stay.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carads.llm.words import mix, texts, word_hashes, word_spans
+from carads.llm.words import run_hashes, texts, word_hashes, word_spans
 
 #: Any so many consecutive words hold a cut.
 CUT = 11
-#: Words of a run of repeated units from which on it is removed. A passage of 50 words has
-#: at least 50 - 2 * CUT words in whole units, wherever it stands.
+#: Least words of a stretch. A passage of 50 words has cuts at least 50 - 2 * CUT words apart,
+#: wherever it stands, and so holds a whole stretch.
 LEAST_WORDS = 25
 
 _SPAN = "array<struct<start: long, length: long, first_doc_id: long>>"
@@ -38,50 +38,49 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     repeats of each other. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    units = docs.filter("doc_id is not null").mapInArrow(_digests, "unit long, doc_id long")
-    firsts = units.groupBy("unit").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    later = units.join(firsts, "unit").filter("doc_id > first")
+    stretches = docs.filter("doc_id is not null").mapInArrow(lambda batches: _digests(batches, least_words), "stretch long, doc_id long")
+    firsts = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    later = stretches.join(firsts, "stretch").filter("doc_id > first")
     # A document's list is no longer than its text.
-    known = later.groupBy("doc_id").agg(F.collect_set(F.struct("unit", "first")).alias("seen"))
-    known = known.select(F.col("doc_id").alias("id"), "seen.unit", "seen.first")
-    return docs.join(known, docs.doc_id == known.id, "left").select("doc_id", "text", "unit", "first").mapInArrow(
+    known = later.groupBy("doc_id").agg(F.collect_set(F.struct("stretch", "first")).alias("seen"))
+    known = known.select(F.col("doc_id").alias("id"), "seen.stretch", "seen.first")
+    return docs.join(known, docs.doc_id == known.id, "left").select("doc_id", "text", "stretch", "first").mapInArrow(
         lambda batches: _clean(batches, least_words), f"doc_id long, text string, removed {_SPAN}")
 
 
-def _units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first byte, end and number of words of every unit."""
+def _stretches(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first word and end of every stretch, in text order."""
     words = word_hashes(text, lower=True)
-    if not len(words):
-        return (np.empty(0, np.int64),) * 4
-    starts, ends = word_spans(text)
-    cuts = np.zeros(len(words), dtype=bool)
+    if len(words) < max(least_words, 1):
+        return (np.empty(0, np.int64),) * 3
+    starts, _ = word_spans(text)
+    cuts = np.zeros(len(words) + 1, dtype=bool)
     lines = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
-    cuts[np.searchsorted(starts, lines[lines < starts[-1]])] = True
+    cuts[np.searchsorted(starts, lines)] = True
     if len(words) >= CUT:
         windows = np.lib.stride_tricks.sliding_window_view(words, CUT)
         cuts[np.arange(len(windows)) + windows.argmin(axis=1)] = True
-    cuts[0] = True
+    cuts[[0, -1]] = True
     at = np.flatnonzero(cuts)
-    sizes = np.diff(at, append=len(words))
-    place = np.arange(len(words)) - np.repeat(at, sizes)
-    digests = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), at)
-    return mix(digests).view(np.int64), starts[at], ends[at + sizes - 1], sizes
+    to = np.searchsorted(at, at + max(least_words, 1))
+    first, end = at[to < len(at)], at[to[to < len(at)]]
+    return run_hashes(words, first, end).view(np.int64), first, end
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.unique(_units(text)[0]) for text in texts(batch.column("text"))]
+        found = [np.unique(_stretches(text, least_words)[0]) for text in texts(batch.column("text"))]
         if found:
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["unit", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["stretch", "doc_id"])
 
 
 def _clean(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        columns = (batch.column(name).to_pylist() for name in ("doc_id", "unit", "first"))
-        for text, doc_id, units, firsts in zip(texts(batch.column("text")), *columns):
-            spans = _repeats(text, doc_id, dict(zip(units or (), firsts or ())), least_words)
+        columns = (batch.column(name).to_pylist() for name in ("doc_id", "stretch", "first"))
+        for text, doc_id, stretches, firsts in zip(texts(batch.column("text")), *columns):
+            spans = _repeats(text, doc_id, dict(zip(stretches or (), firsts or ())), least_words)
             parts, at, places = [], 0, []
             for start, end, first in spans:
                 parts.append(text[at:start].decode())
@@ -96,18 +95,21 @@ def _clean(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.R
                                          ["doc_id", "text", "removed"])
 
 
-def _repeats(text: bytes, doc_id: int | None, seen: dict[int, int], least_words: int) -> list[tuple]:
-    """First byte, end and keeper of every run of repeated units with enough words."""
-    spans: list[tuple] = []
-    run, words = None, 0
-    digests, starts, ends, sizes = (x.tolist() for x in _units(text))
-    for unit, start, end, size in [*zip(digests, starts, ends, sizes), (None, 0, 0, 0)]:
-        if unit is not None and unit in seen:
-            run, words = (run[0], end, run[2]) if run else (start, end, seen[unit]), words + size
+def _repeats(text: bytes, doc_id: int | None, known: dict[int, int], least_words: int) -> list[tuple]:
+    """First byte, end and keeper of what repeated stretches cover."""
+    digests, firsts, ends = (x.tolist() for x in _stretches(text, least_words))
+    own: dict[int, int] = {}
+    spans: list[tuple[int, int, int | None]] = []
+    for digest, first, end in zip(digests, firsts, ends):
+        # A text's own copy counts from where the one that stays has ended.
+        if digest not in known and own.setdefault(digest, end) > first:
             continue
-        if run and words >= least_words:
-            spans.append(run)
-        run, words = None, 0
-        if unit is not None:
-            seen[unit] = doc_id
-    return spans
+        keeper, covered = known.get(digest, doc_id), spans[-1][1] if spans else 0
+        if spans and first <= covered and spans[-1][2] == keeper:
+            spans[-1] = (spans[-1][0], max(end, covered), keeper)
+        elif end > covered:
+            spans.append((max(first, covered), end, keeper))
+    if not spans:
+        return []
+    starts, stops = word_spans(text)
+    return [(int(starts[first]), int(stops[end - 1]), keeper) for first, end, keeper in spans]

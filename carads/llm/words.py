@@ -76,6 +76,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash per run of consecutive words, from word ``starts`` to before ``ends``."""
+    powers, inverses = _tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * powers[: len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """A text column as UTF-8 bytes, null as empty."""
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]

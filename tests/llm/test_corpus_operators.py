@@ -253,6 +253,38 @@ def test_repeated_passages(spark):
     assert kept + original[at:] == text and len(words(text)) <= len(words(original)) - 33
 
 
+def removed_texts(spark, docs):
+    """What is removed from each of some different documents, by doc_id, with its keeper."""
+    texts = dict(docs)
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    return {r.doc_id: [(texts[r.doc_id][s.start : s.start + s.length], s.first_doc_id) for s in r.removed] for r in got}
+
+
+def test_phrases_of_different_documents_are_no_passage(spark):
+    rnd = random.Random(12)
+    phrases = [prose(rnd, 12) for _ in range(10)]
+    docs = [(i, f"{prose(rnd, 30)}\n{phrase}\n{prose(rnd, 30)}") for i, phrase in enumerate(phrases)] + [(50, "\n".join(phrases))]
+    assert not any(removed_texts(spark, docs).values())
+
+
+def test_removed_text_stands_in_its_keeper(spark):
+    rnd = random.Random(13)
+    sources = [prose(rnd, 150).split() for _ in range(4)]
+    docs = []
+    for i in range(40):
+        parts = [source[(a := rnd.randrange(100)) : a + rnd.randrange(5, 90)] for source in rnd.sample(sources, 3)]
+        docs.append((i, " ".join(word for part in parts for word in [*part, *prose(rnd, rnd.randrange(4)).split()])))
+    docs += [(60, " ".join(["so"] * 200)), (61, " ".join(sources[0] + prose(rnd, 3).split() + sources[0]))]
+    texts, found = dict(docs), removed_texts(spark, docs)
+    assert sum(map(len, found.values())) > 30
+    assert all(first <= i for i, spans in found.items() for _, first in spans)
+    for i, spans in found.items():
+        for text, first in spans:
+            part, there = text.split(), f" {texts[first]} "
+            assert all(f" {' '.join(part[k : k + 10])} " in there for k in range(max(1, len(part) - 9)))
+    assert 25 <= 200 - sum(len(text.split()) for text, _ in found[60]) <= 60
+
+
 def test_main_text():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
       <div class="main-menu"><a href=x>Home</a></div><div id=story><h2>Title</h2><p>First  paragraph &amp; more,<br>with enough words.
