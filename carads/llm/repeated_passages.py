@@ -1,10 +1,12 @@
 """Remove passages that an earlier document already has, by hashing stretches of text.
 
-Lines are cut where their own words say so (at the least word hash of every ``CUT``
-consecutive words), so a passage is cut alike wherever it stands. From each cut, a stretch goes
-on to the first cut that makes it long enough to be a passage. Stretch digests are grouped over
-all documents, the earliest document keeps its copy, and later ones lose what repeated
-stretches cover. Common short lines and phrases stay.
+Text is cut where its own words say so (at the least word hash of every ``CUT`` consecutive
+words), so a passage is cut alike wherever it stands and however its lines are wrapped. From
+each cut, one stretch goes on and one goes back to the first cut that makes it long enough to
+be a passage. Cutting at line feeds too gives more stretches, by which repeated lines are found
+from their first word to their last. Stretch digests are grouped over all documents, the
+earliest document keeps its copy, and later ones lose what repeated stretches cover. Common
+short lines and phrases stay.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """``doc_id, text, removed`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``text`` is what stays and ``removed`` lists what went, by start and length in characters
-    of the original text, with the document that keeps its copy: the one with the smallest
+    of the original text, with the document that has it first: the one with the smallest
     ``doc_id``, or the document itself for its own repeats. Words are compared with A-Z read
     as a-z and white space ignored. Null and empty texts come back as they are; rows without
     ``doc_id`` lose only their own repeats, and rows that share a ``doc_id`` do not count as
@@ -51,19 +53,23 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 def _stretches(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digest, first word and end of every stretch, in text order."""
     words = word_hashes(text, lower=True)
-    if len(words) < max(least_words, 1):
+    least = max(least_words, 1)
+    if len(words) < least:
         return (np.empty(0, np.int64),) * 3
-    starts, _ = word_spans(text)
-    cuts = np.zeros(len(words) + 1, dtype=bool)
-    lines = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
-    cuts[np.searchsorted(starts, lines)] = True
+    chosen = np.zeros(len(words) + 1, dtype=bool)
     if len(words) >= CUT:
         windows = np.lib.stride_tricks.sliding_window_view(words, CUT)
-        cuts[np.arange(len(windows)) + windows.argmin(axis=1)] = True
-    cuts[[0, -1]] = True
-    at = np.flatnonzero(cuts)
-    to = np.searchsorted(at, at + max(least_words, 1))
-    first, end = at[to < len(at)], at[to[to < len(at)]]
+        chosen[np.arange(len(windows)) + windows.argmin(axis=1)] = True
+    chosen[[0, -1]] = True
+    with_lines = chosen.copy()
+    with_lines[np.searchsorted(word_spans(text)[0], np.flatnonzero(np.frombuffer(text, np.uint8) == 10))] = True
+    found = []
+    for cuts in (chosen, with_lines):
+        at = np.flatnonzero(cuts)
+        on = np.searchsorted(at, at + least)
+        back = np.searchsorted(at, at - least, side="right") - 1
+        found += [at[on < len(at)] * len(cuts) + at[on[on < len(at)]], at[back[back >= 0]] * len(cuts) + at[back >= 0]]
+    first, end = np.divmod(np.unique(np.concatenate(found)), len(chosen))
     return run_hashes(words, first, end).view(np.int64), first, end
 
 
@@ -97,19 +103,20 @@ def _clean(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.R
 
 def _repeats(text: bytes, doc_id: int | None, known: dict[int, int], least_words: int) -> list[tuple]:
     """First byte, end and keeper of what repeated stretches cover."""
-    digests, firsts, ends = (x.tolist() for x in _stretches(text, least_words))
     own: dict[int, int] = {}
-    spans: list[tuple[int, int, int | None]] = []
-    for digest, first, end in zip(digests, firsts, ends):
-        # A text's own copy counts from where the one that stays has ended.
-        if digest not in known and own.setdefault(digest, end) > first:
-            continue
-        keeper, covered = known.get(digest, doc_id), spans[-1][1] if spans else 0
-        if spans and first <= covered and spans[-1][2] == keeper:
-            spans[-1] = (spans[-1][0], max(end, covered), keeper)
-        elif end > covered:
-            spans.append((max(first, covered), end, keeper))
-    if not spans:
+    repeated, earlier = [], []
+    for digest, first, end in zip(*(x.tolist() for x in _stretches(text, least_words))):
+        if digest in known:
+            earlier.append((known[digest], first, end))
+        elif own.setdefault(digest, end) <= first:  # a copy in the same text counts from where the first one has ended
+            repeated.append((doc_id, first, end))
+    if not repeated and not earlier:
         return []
-    starts, stops = word_spans(text)
-    return [(int(starts[first]), int(stops[end - 1]), keeper) for first, end, keeper in spans]
+    starts, ends = word_spans(text)
+    keepers, chosen = [None], np.zeros(len(starts), dtype=np.int64)
+    for keeper, first, end in [*repeated, *sorted(earlier, reverse=True)]:  # the smallest keeper has the last word
+        if len(keepers) == 1 or keepers[-1] != keeper:
+            keepers.append(keeper)
+        chosen[first:end] = len(keepers) - 1
+    edges = np.flatnonzero(np.diff(chosen, prepend=0, append=0)).tolist()
+    return [(int(starts[a]), int(ends[b - 1]), keepers[chosen[a]]) for a, b in zip(edges, edges[1:]) if chosen[a]]

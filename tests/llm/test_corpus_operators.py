@@ -267,6 +267,18 @@ def test_phrases_of_different_documents_are_no_passage(spark):
     assert not any(removed_texts(spark, docs).values())
 
 
+def test_passages_are_found_whatever_their_line_breaks(spark):
+    rnd, docs = random.Random(14), []
+    for i in range(0, 60, 3):
+        passage = prose(rnd, 300).split()
+        for k, width in enumerate((300, 8, 12)):
+            lines = [" ".join(passage[at : at + width]) for at in range(0, 300, width)]
+            docs.append((i + k, f"{prose(rnd, 20)} " + ("\n\n" if i % 2 else "\n").join(lines) + f" {prose(rnd, 20)}"))
+    for i, spans in removed_texts(spark, docs).items():
+        assert sum(len(text.split()) for text, first in spans if first == i - i % 3) >= 279 * (i % 3 > 0)
+        assert all(i - i % 3 <= first < i for _, first in spans)
+
+
 def test_removed_text_stands_in_its_keeper(spark):
     rnd = random.Random(13)
     sources = [prose(rnd, 150).split() for _ in range(4)]
