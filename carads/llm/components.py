@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from carads.session import reliable_checkpoint
 
 
+#: A node is a hub when more than one link end in so many is its own; there are at most as many hubs.
+HUB_SHARE = 1_000
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``id, component`` for every identifier that a link names; the component is its smallest identifier.
 
     Alternating star contraction: larger neighbours are hung under the smallest one, then
-    smaller ones are, until nothing moves. The table never exceeds the number of links, a
-    hub is reduced by map-side minima, and each round is cut by a reliable checkpoint.
+    smaller ones are, until nothing moves. The table never exceeds the number of links, the
+    links of a hub stay where they are, and each round is cut by a reliable checkpoint.
     Links with a null end and links of an identifier to itself are ignored; no links give
     an empty table.
     """
@@ -24,12 +28,20 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while (now := links.agg(F.count("u"), F.sum(F.hash("u", "v"))).first()) != before and now[0]:
         before = now
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        least = least.select("u", F.least("u", "m").alias("m"), "n")
+        large = _with_least(both.filter("v > u"), least, now[0]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = _with_least(large, least, now[0]).select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = small.unionByName(least.select("u", F.col("m").alias("v"))).filter("u != v")
         links = reliable_checkpoint(small.distinct())
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )
+
+
+def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """``links`` with the ``m`` of their ``u`` in ``least``; few nodes have so many links that these must not meet in one task."""
+    hub = F.col("n") * HUB_SHARE > 2 * total
+    hubs = F.broadcast(least.filter(hub).drop("n"))
+    return links.join(hubs, "u").unionByName(links.join(hubs, "u", "left_anti").join(least.filter(~hub).drop("n"), "u"))

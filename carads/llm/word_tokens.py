@@ -24,7 +24,7 @@ REMEMBERED = 1_000_000
 _USUAL = re.compile("[!-~\u00c0-\u024f]+")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
     characters for themselves, and for other bytes the characters from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,7 +41,7 @@ class WordTokens(dict):
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        suffix, letters = spec["model"]["end_of_word_suffix"], _byte_letters()
+        suffix, letters = spec["model"]["end_of_word_suffix"], byte_letters()
         self.special = [token["content"] for token in spec["added_tokens"]]
         ranks = {}
         for token, rank in spec["model"]["vocab"].items():
