@@ -14,26 +14,27 @@ from pyspark.sql import functions as F
 
 from carads.functions.html import NEXT_DATA_ID, extract_payload
 
-#: Schema of the parts of a payload the listing jobs read.
+#: Schema of the parts of a payload the listing jobs read, and of the mark set behind it.
 PAGE_JSON_SCHEMA = (
     "struct<props:struct<pageProps:struct<"
     "componentProps:struct<ads:struct<ads:array<variant>>>,"
-    "apolloState:map<string,string>>>>"
+    "apolloState:map<string,string>>>,"
+    "payload_end:boolean>"
 )
 
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def _only_value(payload: Column) -> Column:
-    """The payload as the one element of an array, which leaves no room for text after it."""
-    return F.concat(F.lit("["), payload, F.lit("]"))
-
-
 def parse_page_json(payload: Column) -> Column:
     """Parse a payload into :data:`PAGE_JSON_SCHEMA`; NULL fields where the JSON lacks them,
     NULL when the payload is not exactly one JSON value."""
-    values = F.from_json(_only_value(payload), f"array<{PAGE_JSON_SCHEMA}>", JSON_OPTIONS)
-    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+    # The parser stops after one value. So the payload is put into a list with a mark behind it,
+    # which only comes second if nothing else stands between.
+    marked = F.concat(F.lit("[["), payload, F.lit('],[{"payload_end":true}]]'))
+    lists = F.from_json(marked, f"array<array<{PAGE_JSON_SCHEMA}>>", JSON_OPTIONS)
+    one = lambda v: F.when((F.size(v) == 2) & (F.size(F.get(v, F.lit(0))) == 1) & F.get(F.get(v, F.lit(1)), F.lit(0))["payload_end"],
+                           F.get(F.get(v, F.lit(0)), F.lit(0)))
+    return F.get(F.transform(F.array(lists), one), F.lit(0))
 
 
 def search_array(doc: Column) -> Column:
@@ -47,8 +48,12 @@ def entity_map(doc: Column) -> Column:
 
 
 def is_valid_json(payload: Column) -> Column:
-    """True when the payload parses as JSON at all (NULL payload gives NULL)."""
-    return F.try_parse_json(_only_value(payload)).isNotNull()
+    """True when the payload is exactly one JSON value of any kind (NULL payload gives NULL)."""
+    # What closes a list early can't close an object, and the other way round.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')))
+    ended = F.coalesce(F.try_variant_get(named, "$.end", "int") == 1, F.lit(False))
+    return F.when(payload.isNotNull(), listed.isNotNull() & ended)
 
 
 def with_payload(pages: DataFrame, script_id: str = NEXT_DATA_ID) -> DataFrame:

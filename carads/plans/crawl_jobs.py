@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from carads.functions.time import utc_text
 from carads.operators import planning as P
 from carads.operators.frontier import register_urls
-from carads.operators.merge import insert_if_absent, once_per_key
+from carads.operators.merge import first_per_key, insert_if_absent, once_per_key
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
 from carads.plans.search_jobs import SEARCH_ITEMS_CTE, search_items_cte
-from carads.session import new_work_dir, reliable_checkpoint
+from carads.session import new_work_dir, path_exists, reliable_checkpoint
 from carads.sources.page_store import cache_key, store_entries
-from carads.streaming.tables import FirstWinsTable
 
 
 def stored_plan_pages(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
@@ -138,14 +137,15 @@ class SampledCrawl:
         in pages) are checkpointed once (see :meth:`rows`), so chunks do not re-read the page log.
         """
         path = out_path or new_work_dir(self.spark, "search_table")
-        target = FirstWinsTable(self.spark, path, "listing_id", SEARCH_LISTING_COLUMNS)
-        target.ensure(search_store(self.spark, self.tables_dir))
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            search_store(self.spark, self.tables_dir).write.mode("overwrite").parquet(path)
         rows = self.rows()
-        n_planned = self.plan.count()
-        for start in range(0, n_planned, pages_per_commit):
+        for start in range(0, self.plan.count(), pages_per_commit):
             chunk = rows.filter((F.col("draw") > start) & (F.col("draw") <= start + pages_per_commit))
-            target.append_new(chunk, ["draw", "pos"])
-        return target.read()
+            firsts = first_per_key(chunk, "listing_id", ["draw", "pos"], SEARCH_LISTING_COLUMNS)
+            stored = self.spark.read.parquet(path).select("listing_id")
+            firsts.join(stored, "listing_id", "left_anti").select(*SEARCH_LISTING_COLUMNS).write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def sampled_search_crawl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

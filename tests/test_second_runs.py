@@ -15,10 +15,10 @@ from carads.functions.html import extract_payload
 from carads.functions.text import parse_distance
 from carads.functions.time import utc_text
 from carads.operators.detail import LISTING_COLUMNS, parse_detail_pages
+from carads.operators.quality import page_outcomes
 from carads.operators.search import parse_search_pages
 from carads.plans import detail_jobs, store_jobs
 from carads.streaming import ingest as I
-from carads.streaming.tables import LatestWinsTable
 
 HEAD = '<script id="__NEXT_DATA__" type="application/json">'
 PAGE_COLUMNS = "seq long, url string, search_page int, fetched_at timestamp, html string"
@@ -39,32 +39,32 @@ def test_second_stream_on_one_table(spark, tmp_path):
     """Its batch numbers start again at 0, which neither hides nor overwrites the first stream's rows."""
     d = data_dir("sf0.001")
     pages = spark.read.parquet(f"{d}/page_fetches.parquet")
-    target = LatestWinsTable(spark, str(tmp_path / "table"), "listing_id", LISTING_COLUMNS, ["scraped_at", "seq"])
-    target.ensure(spark.read.parquet(f"{d}/listing_store.parquet"))
+    path = str(tmp_path / "fetched")
     for part in (0, 1):
         pages.filter(F.pmod(F.xxhash64("seq"), F.lit(2)) == part).write.parquet(str(tmp_path / f"in{part}"))
-        I.ingest_detail_stream(I.file_stream(spark, str(tmp_path / f"in{part}")), target, str(tmp_path / f"ck{part}")).awaitTermination()
-        if part == 0:
-            target.compact()
-    assert_same_rows(rows_of(target.read(), LISTING_COLUMNS), rows_of(detail_jobs.loaded_listings(spark, d), LISTING_COLUMNS))
+        I.ingest_detail_stream(I.file_stream(spark, str(tmp_path / f"in{part}")), path, str(tmp_path / f"ck{part}")).awaitTermination()
+    table = I.ingested_listings(spark.read.parquet(f"{d}/listing_store.parquet"), path)
+    assert_same_rows(rows_of(table, LISTING_COLUMNS), rows_of(detail_jobs.loaded_listings(spark, d), LISTING_COLUMNS))
 
 
 @pytest.fixture()
 def odd_pages(spark):
-    """Made-up pages: plain payloads, with text after the payload, and with a repeated key."""
+    """Made-up pages: plain payloads, with a repeated key, and with text after the payload."""
     search = json.dumps({"props": {"pageProps": {"componentProps": {"ads": {"ads": [{"listId": 7, "subject": "a"}]}}}}})
     detail = json.dumps({"props": {"pageProps": {"apolloState": {"ROOT_QUERY": {"getPublishedAd": {"ad": {"listId": 8, "title": "a"}}}}}}})
     rows = []
-    for seq, page in ((0, search), (10, detail)):
+    for seq, page in ((0, search), (20, detail)):
         name = '"subject": "a"' if page is search else '"title": "a"'
-        for i, payload in enumerate((page, page + " oops", page.replace(name, name + ", " + name.replace('"a"', '"b"')))):
+        after = [page + more for more in (" oops", "]", "] oops", "],[1", ", 1", ', "a": 1', "}", "]]", "],[]]")]
+        for i, payload in enumerate((page, page.replace(name, name + ", " + name.replace('"a"', '"b"')), *after)):
             rows.append((seq + i, "u", 1 if page is search else None, dt.datetime(2024, 1, 1), f"{HEAD}{payload}</script>"))
     return spark.createDataFrame(rows, PAGE_COLUMNS)
 
 
 def test_payloads_must_be_one_json_value(odd_pages):
-    assert {(r.seq, r.title) for r in parse_search_pages(odd_pages).collect()} == {(0, "a"), (2, "b")}
-    assert {(r.seq, r.title) for r in parse_detail_pages(odd_pages).collect()} == {(10, "a"), (12, "b")}
+    assert {(r.seq, r.title) for r in parse_search_pages(odd_pages).collect()} == {(0, "a"), (1, "b")}
+    assert {(r.seq, r.title) for r in parse_detail_pages(odd_pages).collect()} == {(20, "a"), (21, "b")}
+    assert {r.seq for r in page_outcomes(odd_pages, []).filter("bad_json").collect()} == {seq + i for seq in (0, 20) for i in range(2, 11)}
 
 
 def test_hostile_pages_take_seconds(spark):
