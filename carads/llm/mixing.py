@@ -83,7 +83,7 @@ def _round(batches: Iterator[pa.RecordBatch], seed: int, last: bool) -> Iterator
     for group in whole_groups(batches, "task"):
         part, copies = group.column("part").to_numpy().copy(), group.column("copies").to_numpy().copy()
         sizes = group.column("size").to_numpy()
-        keys = group.column("doc_id").fill_null(-1).to_numpy().view(np.uint64) + np.arange(len(part), dtype=np.uint64)
+        keys = mix(group.column("doc_id").fill_null(-1).to_numpy().view(np.uint64)) + np.arange(len(part), dtype=np.uint64)
         draws = (mix(mix(keys) ^ np.uint64(seed + 1)) >> np.uint64(11)) / 2.0**53
         part[sizes == 0] = 0
         open_ = np.flatnonzero(part > 0)

@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carads.llm.hot_keys import HOT_SHARE
 from carads.llm.words import run_hashes, texts, word_hashes, word_spans
+from carads.session import reliable_checkpoint
 
 #: Any so many consecutive words hold a cut.
 CUT = 11
@@ -41,8 +43,14 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     stretches = docs.filter("doc_id is not null").mapInArrow(lambda batches: _digests(batches, least_words), "stretch long, doc_id long")
-    firsts = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    later = stretches.join(firsts, "stretch").filter("doc_id > first")
+    firsts = reliable_checkpoint(stretches.groupBy("stretch").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter("first < last"))
+    # Few stretches can hold more than one repeated row in HOT_SHARE. Their rows meet them where they lie, and are then dealt out evenly.
+    hot = F.col("n") * HOT_SHARE > (firsts.agg(F.sum("n")).first()[0] or 0)
+    later = stretches.join(F.broadcast(firsts.filter(hot).select("stretch", F.col("first").alias("hot_first"))), "stretch", "left")
+    later = later.withColumn("key", F.when(F.col("hot_first").isNull(), F.col("stretch")).otherwise(F.xxhash64("stretch", "doc_id")))
+    later = later.join(firsts.filter(~hot).select(F.col("stretch").alias("key"), F.col("first").alias("cold_first")), "key", "left")
+    later = later.select("doc_id", "stretch", F.coalesce("hot_first", "cold_first").alias("first")).filter("doc_id > first")
     # A document's list is no longer than its text.
     known = later.groupBy("doc_id").agg(F.collect_set(F.struct("stretch", "first")).alias("seen"))
     known = known.select(F.col("doc_id").alias("id"), "seen.stretch", "seen.first")

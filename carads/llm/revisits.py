@@ -16,8 +16,6 @@ from carads.session import reliable_checkpoint
 #: message or the connection, not the resource.
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                 "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade")
-#: Headers that tell one version of a resource from another.
-VALIDATORS = ("etag", "last-modified")
 TRACKING = r"^(utm_[^=]*|gclid|fbclid|ref)(=|$)"
 
 
@@ -45,7 +43,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``records``: ``record_id, url, fetched_at, kind`` (``response`` or ``revisit``), ``headers``.
     Returns ``record_id, url, fetched_at, response_id, resolution, headers``. ``resolution`` is
     ``resolved``, ``no_response`` (no earlier full response of the URL, or a null ``url`` or
-    ``fetched_at``) or ``changed`` (a validator that both records have differs). A resolved
+    ``fetched_at``) or ``changed`` (the ETags differ, or the dates of last modification if either has no ETag). A resolved
     revisit has the response's headers, updated by its own except :data:`KEPT_HEADERS`; any
     other keeps its own. Records of the same time count as earlier by smaller ``record_id``.
     Rows of other kinds and other columns are ignored.
@@ -74,9 +72,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     usable = F.col("site").isNotNull() & F.col("fetched_at").isNotNull()
     found = found.withColumn("response", F.when(usable, F.coalesce("here", before)))
     old, new = F.col("response.headers"), F.col("headers")
-    changed = F.lit(False)
-    for name in VALIDATORS:
-        changed |= F.coalesce(old[name] != new[name], F.lit(False))
+    # Weak and strong tags compare alike for "not modified"; dates count only where a tag is missing.
+    tag = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")
+    changed = F.coalesce(tag(old) != tag(new), old["last-modified"] != new["last-modified"], F.lit(False))
     resolution = F.when(F.col("response").isNull(), "no_response").when(changed, "changed").otherwise("resolved")
     update = F.map_filter(new, lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter(old, lambda name, _: ~F.array_contains(F.map_keys(update), name)), update)

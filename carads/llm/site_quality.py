@@ -100,7 +100,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column, mos
     Good means quality 1 and not toxic in ``labels`` (``doc_id, quality, toxic``); ``kept`` marks
     documents that are probably good. ``path`` is a section of ``host``; null is a value of
     both. A null text counts as empty. Without labelled documents of both kinds there is no
-    evidence and everything is kept. Rows that repeat a ``doc_id`` are classified separately.
+    evidence and everything is kept. The rates are those of the site's other documents, so a site's
+    only document gets the rate of all. Rows that repeat a ``doc_id`` are classified separately.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", host.cast("string").alias("host"), path.cast("string").alias("path"))
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
@@ -124,14 +125,15 @@ def _with_site_rates(scored: DataFrame) -> DataFrame:
     n, total = hosts.agg(F.sum("host_n"), F.sum("host_sum")).first()
     rate = min(max((total or 0) / (n or 1), 1e-3), 1 - 1e-3)
     host_strength = _strength(hosts, F.lit(rate), "host")
-    shrunk_host = (F.col("host_sum") + host_strength * rate) / (F.col("host_n") + host_strength)
-    hosts = hosts.withColumn("host_rate", shrunk_host)
-    known = hosts.select(F.col("host").alias("site"), "host_rate")
+    hosts = hosts.withColumn("host_rate", (F.col("host_sum") + host_strength * rate) / (F.col("host_n") + host_strength))
+    known = hosts.select(F.col("host").alias("site"), "host_n", "host_sum", "host_rate")
     paths = paths.join(known, F.col("host").eqNullSafe(F.col("site"))).drop("site")
-    strength = _strength(paths, F.col("host_rate"), "path")
-    paths = paths.withColumn("path_rate", (F.col("path_sum") + strength * F.col("host_rate")) / (F.col("path_n") + strength))
-    paths = paths.select(F.col("host").alias("h"), F.col("path").alias("s"), "host_rate", "path_rate")
+    path_strength = _strength(paths, F.col("host_rate"), "path")
+    paths = paths.drop("host_rate").withColumnsRenamed({"host": "h", "path": "s"})
     out = scored.join(paths, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("s")))
+    # What a site says about a document comes from its other documents.
+    out = out.withColumn("host_rate", (F.col("host_sum") - p + host_strength * rate) / (F.col("host_n") - 1 + host_strength))
+    out = out.withColumn("path_rate", (F.col("path_sum") - p + path_strength * F.col("host_rate")) / (F.col("path_n") - 1 + path_strength))
     prior = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("path_rate")))
     odds = F.col("evidence") + F.log(prior / (1 - prior)) - float(np.log(rate / (1 - rate)))
     probability = 1 / (1 + F.exp(-odds))
