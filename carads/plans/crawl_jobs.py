@@ -15,6 +15,7 @@ from carads.functions.time import utc_text
 from carads.operators import planning as P
 from carads.operators.frontier import register_urls
 from carads.operators.merge import first_per_key, insert_if_absent, once_per_key
+from carads.operators.refetch import change_rates, price_readings, share_visits
 from carads.operators.search import SEARCH_LISTING_COLUMNS, parse_search_pages
 from carads.plans.common import frontier, pages, search_rows, search_store
 from carads.plans.search_jobs import SEARCH_ITEMS_CTE, search_items_cte
@@ -177,6 +178,11 @@ def discover_detail_urls(spark: SparkSession, tables_dir: str, out_path: str | N
     return spark.read.parquet(path)
 
 
+def refetch_schedule(spark: SparkSession, tables_dir: str, budget: float = 1_000, out_path: str | None = None) -> DataFrame:
+    """How often to visit each known ad page, so that stored prices stay fresh with ``budget`` visits a day; written and read back."""
+    path = out_path or new_work_dir(spark, "refetch_schedule")
+    share_visits(change_rates(price_readings(pages(spark, tables_dir))), budget).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sampled_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
