@@ -27,6 +27,11 @@ HASHED_FEATURES = 1 << 11
 USUAL_PRICE_MAD = 100_000
 #: ... which counts up to this size, so placeholder prices (1, 99999999) hardly pull the fit.
 FARTHEST = 4.0
+#: Rows from which a model of car has a price range of its own.
+OWN_RANGE = 100
+#: What the features are made of.
+COLUMNS = ["brand", "model", "year", "mileage_raw", "price_mad", "fuel", "transmission", "doors", "fiscal_power", "condition", "origin", "first_owner",
+           "city", "seller_type", "seller_active_ads", "is_premium", "n_photos", "equipment"]
 
 
 def is_held_out(listing_id) -> Column:
@@ -81,6 +86,44 @@ def held_out_error(scored: DataFrame, low: int = 10_000, high: int = 2_000_000)
     )
 
 
+def sets_ranges(listing_id) -> Column:
+    """Rows kept from training to measure how far prices stray from predictions: about a third of those not held out."""
+    return ~is_held_out(listing_id) & F.substring(F.sha2(listing_id, 256), 2, 1).isin(*"01234")
+
+
+def price_ranges(scored: DataFrame, covered: float = 0.9) -> DataFrame:
+    """``scored`` (see :func:`predict`) with ``low_price`` and ``high_price``, which hold the share ``covered`` of asking prices.
+
+    The range is the narrowest one, relative to the prediction, that holds this share of the rows of
+    :func:`sets_ranges`, which the model has not seen (split conformal prediction). Models of car with
+    :data:`OWN_RANGE` such rows have ranges of their own. Without any such row a range is its prediction.
+    """
+    ratio = F.log(F.col("asked") / F.col("predicted_price"))
+    rows = scored.filter(sets_ranges(F.col("listing_id")) & (F.col("asked") > 0)).select("brand", "model", ratio.alias("ratio"))
+    # Ranges that leave out more on one side and less on the other.
+    left_out = [i * (1 - covered) / 10 for i in range(11)]
+    ends = [*left_out, *(min(p + covered, 1.0) for p in left_out)]
+    points = F.percentile_approx("ratio", ends, 10_000)
+    spans = F.transform(F.sequence(F.lit(0), F.lit(10)), lambda i: F.struct(
+        (F.get("points", i + 11) - F.get("points", i)).alias("width"), F.get("points", i).alias("low"), F.get("points", i + 11).alias("high")))
+    narrowest = F.array_min(spans)
+    usual = rows.agg(points.alias("points")).select(narrowest.alias("usual"))  # one row
+    own = rows.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("n"), points.alias("points")).filter(F.col("n") >= OWN_RANGE)
+    own = own.select(F.col("brand").alias("b"), F.col("model").alias("m"), narrowest.alias("own"))
+    found = scored.crossJoin(F.broadcast(usual)).join(own, F.col("brand").eqNullSafe(F.col("b")) & F.col("model").eqNullSafe(F.col("m")), "left")
+    span = F.coalesce("own", "usual")
+    low, high = F.least(F.coalesce(span["low"], F.lit(0.0)), F.lit(0.0)), F.greatest(F.coalesce(span["high"], F.lit(0.0)), F.lit(0.0))
+    return found.select(*scored.columns, (F.col("predicted_price") * F.exp(low)).alias("low_price"), (F.col("predicted_price") * F.exp(high)).alias("high_price"))
+
+
+def range_report(ranged: DataFrame, low: int = 10_000, high: int = 2_000_000) -> DataFrame:
+    """Held-out rows with a price, the share of them within their range, and the median width relative to prices ``low..high``."""
+    width = (F.col("high_price") - F.col("low_price")) / F.col("asked")
+    return ranged.filter(F.col("held_out") & (F.col("asked") > 0)).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("asked").between(F.col("low_price"), F.col("high_price")).cast("double")).alias("covered"),
+        F.median(F.when(F.col("asked").between(low, high), width)).alias("median_width"))
+
+
 #: What search pages tell about a car, beside brand and model.
 SHOWN = ["title", "price_mad", "year", "fuel", "transmission", "city", "seller_type", "is_premium", "n_photos"]
 

@@ -24,7 +24,7 @@ class FairPrice:
 
     def __init__(self, spark: SparkSession, tables_dir: str, model_path: str | None = None):
         self.spark = spark
-        feats = pricing.features(loaded_listings(spark, tables_dir))
+        feats = pricing.features(loaded_listings(spark, tables_dir, columns=pricing.COLUMNS))
         self.features = reliable_checkpoint(feats)
         self.model = pricing.train(self.features)
         self.model_path = model_path or new_work_dir(spark, "fair_price_model")
@@ -45,6 +45,18 @@ def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.predictions().select("listing_id", "held_out", "predicted_price")
 
 
+def fair_price_range(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A range around each listing's fair price that holds nine in ten asking prices. The model and a report on
+    held-out rows are written as ``model`` and ``report``."""
+    base = out_dir or new_work_dir(spark, "fair_price_range")
+    feats = reliable_checkpoint(pricing.features(loaded_listings(spark, tables_dir, columns=pricing.COLUMNS)))
+    model = pricing.train(feats.filter(~pricing.sets_ranges(F.col("listing_id"))))
+    model.write().overwrite().save(f"{base}/model")
+    ranged = reliable_checkpoint(pricing.price_ranges(pricing.predict(model, feats).drop("features")))
+    pricing.range_report(ranged).write.mode("overwrite").parquet(f"{base}/report")
+    return ranged.select("listing_id", "held_out", "low_price", "predicted_price", "high_price")
+
+
 def underpriced_listings(spark: SparkSession, tables_dir: str, share: float = UNDERPRICED_SHARE) -> DataFrame:
     """Listings asking less than ``share`` of their predicted fair price (positive prices only)."""
     scored = FairPrice(spark, tables_dir).predictions()
