@@ -27,10 +27,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links, before = reliable_checkpoint(links.distinct()), None
     while (now := links.agg(F.count("u"), F.sum(F.hash("u", "v"))).first()) != before and now[0]:
         before = now
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        turned = links.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        both = links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         least = least.select("u", F.least("u", "m").alias("m"), "n")
-        large = _with_least(both.filter("v > u"), least, now[0]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = reliable_checkpoint(_with_least(turned, least, now[0]).select(F.col("v").alias("u"), F.col("m").alias("v")))
         least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         small = _with_least(large, least, now[0]).select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = small.unionByName(least.select("u", F.col("m").alias("v"))).filter("u != v")
