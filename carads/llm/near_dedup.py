@@ -10,7 +10,10 @@ connected component of such links.
    documents stay together on some path, so repeated trees bring recall close to one.
    Small nodes are compared exhaustively by sketch, which gives candidate groups.
 3. Within a candidate group every link is confirmed on the full sets. Large groups are
-   dealt over tasks in blocks, and what one block leaves apart is compared across blocks.
+   dealt over tasks in blocks. What the blocks leave apart meets all the rest of the group
+   where that takes few texts. Where it would take many, as with documents that share a
+   template and little else, the group is branched again and documents meet in small nodes,
+   so the texts that are sent grow with the documents and not with their pairs.
 
 A candidate group only has to contain the true links, so it is kept as one link per
 document; no step lists the pairs of a group.
@@ -20,10 +23,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carads.llm.components import connected_components
@@ -40,6 +44,8 @@ SMALL_NODE = 2_000
 TASK_NODE = 50_000
 #: Shingles that one task compares at once; larger candidate groups are dealt in blocks.
 TASK_SHINGLES = 2_000_000
+#: A group is compared across its blocks if that sends up to so many texts for each of its documents.
+TEXTS_SENT = 4
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None]
 _LINK = "a long, b long"
@@ -60,11 +66,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     sets = sketches.filter("n_shingles > 0 and doc_id is not null")
     unique = sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     chosen = sets.join(unique.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id"])
-    candidates = connected_components(_candidates(
-        reliable_checkpoint(chosen.select(F.col("doc_id").alias("id"), "n_shingles", "tokens")), percent, trees, task_node))
-    members = candidates.join(chosen.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+    tokens = reliable_checkpoint(chosen.select(F.col("doc_id").alias("id"), "n_shingles", "tokens"))
+    candidates = connected_components(_candidates(tokens, percent, trees, task_node))
+    members = candidates.join(tokens.select("id", "n_shingles"), "id")
     members = members.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
-    groups = _confirmed(reliable_checkpoint(members), words, percent, task_shingles)
+    groups = _confirmed(reliable_checkpoint(members), tokens, words, percent, trees, task_shingles)
     found = unique.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     named = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("digest"))
     out = sketches.select("doc_id", "n_shingles", named.alias("digest")).join(found, "digest", "left")
@@ -187,7 +193,7 @@ def _descend(node: np.uint64, rows: np.ndarray, tokens: np.ndarray, enough: int,
                     left = left[~near]
 
 
-def _confirmed(members: DataFrame, words: int, percent: int, task_shingles: int) -> DataFrame:
+def _confirmed(members: DataFrame, tokens: DataFrame, words: int, percent: int, trees: int, task_shingles: int) -> DataFrame:
     """Groups by confirmed links; ``members``: ``id, component, n_shingles, text`` of candidate groups."""
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / task_shingles).alias("blocks"), F.ceil(F.count("*") / 16).alias("every"))
@@ -195,32 +201,52 @@ def _confirmed(members: DataFrame, words: int, percent: int, task_shingles: int)
     block = F.pmod(F.xxhash64("id"), "blocks")
     # Some 16 documents of a group go to all of its blocks and connect what the blocks find.
     guide = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), "every") == 0)
-    spread = F.when(guide, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block))
+    spread = F.when(guide, _numbers("blocks")).otherwise(F.array(block))
     first = dealt.select("id", F.col("id").alias("label"), "text", "component", F.explode(spread).alias("block"))
     groups = connected_components(_compared(first, ["component", "block"], words, percent))
     if blocks.filter("blocks > 1").isEmpty():
         return groups
 
-    # Exact remainder: in a group of several blocks, each document outside the largest
-    # confirmed group meets every document of the candidate group.
-    label = F.coalesce("label", "id").alias("label")
-    dealt = dealt.filter("blocks > 1").join(groups.withColumnRenamed("component", "label"), "id", "left")
-    dealt = reliable_checkpoint(dealt.select("id", label, "text", "n_shingles", "component", "blocks", block.alias("block")))
-    main = dealt.groupBy("component", "label").agg(F.count("*").alias("n")).groupBy("component").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"))
-    dealt = dealt.join(main, "component")
-    rest = dealt.filter("label != main")
-    parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / task_shingles).alias("parts"))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    part = F.pmod(F.xxhash64("id", F.lit(2)), "parts")
-    keys = ["component", "block", "part"]
-    across = rest.join(parts, "component").withColumn("part", part).withColumn("block", every("blocks")).select(
-        "id", "label", "text", *keys)
-    across = across.unionByName(dealt.join(parts, "component").withColumn("part", every("parts")).select("id", "label", "text", *keys))
-    more = _compared(across, keys, words, percent)
+    apart = dealt.filter("blocks > 1").join(groups.withColumnRenamed("component", "label"), "id", "left").select(
+        F.col("component").alias("node"), "id", F.coalesce("label", "id").alias("label"), "n_shingles")
+    meetings = _meetings(reliable_checkpoint(apart.distinct()), tokens, trees, task_shingles)
+    more = _compared(meetings.join(members.select("id", "text"), "id"), ["node", "block", "part"], words, percent)
     return connected_components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _meetings(rows: DataFrame, tokens: DataFrame, trees: int, task_shingles: int) -> DataFrame:
+    """Where documents of different confirmed groups meet: ``id, label, node, block, part``.
+
+    ``rows`` are ``node, id, label, n_shingles``; a node is a candidate group at first. In a
+    node each document outside the largest confirmed group (``label``) meets every document.
+    A node that needs too many texts for this is branched, up to ``LEVELS`` times.
+    """
+    labels, found = rows.select("id", "label", "n_shingles"), []
+    block, part = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id", F.lit(2)), "parts")
+    for level in range(LEVELS + 1):
+        sizes = rows.groupBy("node", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).groupBy("node").agg(
+            F.sum("n").alias("n"), F.sum("s").alias("s"), F.max(F.struct("n", "label", "s")).alias("main")).filter("n > main.n")
+        sizes = sizes.withColumns({"blocks": F.ceil(F.col("s") / task_shingles),
+                                   "parts": F.ceil((F.col("s") - F.col("main.s")) / task_shingles)})
+        few = F.expr(f"n * parts + (n - main.n) * (blocks - 1) <= {TEXTS_SENT} * n") | F.lit(level == LEVELS)
+        sizes = reliable_checkpoint(sizes.select("node", F.col("main.label").alias("main"), "blocks", "parts", few.alias("few")))
+        here = rows.join(sizes, "node")
+        meet = here.filter("few").withColumns({"block": block, "part": part})
+        found.append(meet.select("id", "label", "node", "block", F.explode(_numbers("parts")).alias("part")))
+        found.append(meet.filter("label != main").select(
+            "id", "label", "node", F.explode(F.array_remove(_numbers("blocks"), F.col("block"))).alias("block"), "part"))
+        if sizes.filter("not few").isEmpty():
+            break
+        many = here.filter("not few").select("node", "id").join(tokens, "id").select("node", "id", "tokens")
+        branched = many.mapInArrow(lambda batches, first=level == 0: _branch(batches, trees if first else None), "node long, id long")
+        rows = reliable_checkpoint(branched.distinct().join(labels, "id"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _compared(rows: DataFrame, keys: list[str], words: int, percent: int) -> DataFrame:
     task = rows.select(F.xxhash64(*keys).alias("task"), "id", "label", "text")
     return task.repartition("task").sortWithinPartitions("task").mapInArrow(

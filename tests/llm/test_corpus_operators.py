@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carads.llm import near_dedup
 from carads.llm.components import connected_components
 from carads.llm.decision_lists import apply_quality_rules, learn_rules, text_statistics
 from carads.llm.exact_dedup import drop_copies, mark_copies
@@ -97,6 +98,29 @@ def test_near_duplicates_equal_all_pairs(spark, rows, limits):
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == want
 
 
+def test_shared_templates_take_linear_work(spark, monkeypatch):
+    """Four times the documents on one template send some four times the texts, not sixteen; true pairs among them are found."""
+    sent = []
+
+    def counted(rows, *rest):
+        sent.append(rows.count())
+        return compared(rows, *rest)
+
+    compared = near_dedup._compared
+    monkeypatch.setattr(near_dedup, "_compared", counted)
+    totals = []
+    for n in (300, 1200):
+        rnd = random.Random(n)
+        template = prose(rnd, 140)
+        rows = [(i, template + " " + prose(rnd, 60), "a") for i in range(n)]
+        rows += [(n + i, rows[i * 7][1] + " one more", "a") for i in range(20)]
+        sent.clear()
+        got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows), task_shingles=15_000).collect()}
+        assert got == {i: i for i in range(n)} | {n + i: i * 7 for i in range(20)}
+        totals.append(sum(sent))
+    assert totals[1] < 5 * totals[0]
+
+
 @pytest.mark.parametrize("largest", [False, True])
 def test_exact_copies(spark, rows, largest):
     by = defaultdict(list)
