@@ -26,20 +26,19 @@ def with_cache_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page store built from the fetch log (not written)."""
-    return PS.store_entries(pages(spark, tables_dir))
+    return PS.first_fetches(read_table(spark, tables_dir, "page_fetches"))
 
 
 def append_page_store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Write the page store from the fetch log and return it; re-running appends nothing."""
     path = store_path or new_work_dir(spark, "page_store")
-    return PS.append_page_store(spark, pages(spark, tables_dir), path)
+    return PS.append_page_store(spark, read_table(spark, tables_dir, "page_fetches"), path)
 
 
 def lookup_cached_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     urls = frontier(spark, tables_dir).select("url")
-    # Only pages that are asked for enter the store's sort, HTML and all.
-    asked = pages(spark, tables_dir).join(urls, "url", "left_semi")
-    hit = PS.lookup_cached_pages(urls, PS.store_entries(asked))
+    store = PS.first_fetches(read_table(spark, tables_dir, "page_fetches"), asked=PS.with_cache_key(urls))
+    hit = PS.lookup_cached_pages(urls, store)
     return hit.select("url", "cache_key", "is_cached", "html")
 
 
@@ -60,7 +59,7 @@ def fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_seed_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seed URLs probed against the page store; rows with ``is_cached`` false are the fetch
     list, written to ``<out_dir>/fetch_list`` for the fetcher. Pages it downloads join the
-    page store through :func:`append_page_store`."""
+    page store through :func:`fetch_seed_pages`."""
     probed = _probe_seeds(spark, tables_dir)
     base = out_dir or new_work_dir(spark, "seed_fetch")
     probed.filter(~F.col("is_cached")).select("list_name", "line_no", "url").write.mode("overwrite").parquet(
@@ -80,7 +79,7 @@ def fetch_seed_pages(spark: SparkSession, urls: DataFrame, store_path: str, down
     known = spark.read.parquet(store_path).select("cache_key", F.lit(True).alias("cached"))
     probed = reliable_checkpoint(keyed.join(known, "cache_key", "left"))  # as the store was before this run
     missing = probed.filter(F.col("cached").isNull()).select("url")
-    store = PS.append_page_store(spark, downloads.join(missing, "url", "left_semi"), store_path)
+    store = PS.append_downloads(spark, downloads.join(missing, "url", "left_semi"), store_path)
     lengths = store.select("cache_key", F.length("html").alias("n_chars"))
     outcome = F.when(F.col("cached"), "cached").when(F.col("n_chars").isNotNull(), "downloaded").otherwise("failed")
     return probed.join(lengths, "cache_key", "left").select(

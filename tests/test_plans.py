@@ -6,6 +6,7 @@ from __future__ import annotations
 from carads.operators.detail import parse_detail_pages
 from carads.operators.merge import insert_if_absent
 from carads.operators.search import parse_search_pages
+from carads.plans import store_jobs
 from carads.sources.tables import read_table
 
 
@@ -61,3 +62,17 @@ def test_merge_is_one_map_side_combined_aggregation(spark, tables):
     plan = physical(merged)
     assert plan.count("Exchange hashpartitioning(listing_id") == 1
     assert "partial_min_by" in plan
+
+
+def test_page_store_sorts_no_html(spark, tables):
+    def sorted_columns(node):
+        if node.nodeName() == "Sort":
+            yield node.output().mkString(" ")
+        for i in range(node.children().size()):
+            yield from sorted_columns(node.children().apply(i))
+
+    for job in (store_jobs.page_store, store_jobs.lookup_cached_pages):
+        plan = job(spark, tables)._jdf.queryExecution().executedPlan().initialPlan()
+        columns = list(sorted_columns(plan))
+        assert columns and not any("html" in c for c in columns)
+        assert "ShuffledHashJoin" in plan.toString()
