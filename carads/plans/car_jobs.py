@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carads.functions.time import utc_date
-from carads.operators import cars
+from carads.operators import cars, reposts
 from carads.operators.merge import insert_if_absent
 from carads.operators.pricing import is_held_out
 from carads.plans.common import search_rows, search_store
@@ -28,6 +28,12 @@ def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return cars.comparable_listings(loaded_listings(spark, tables_dir, columns=columns), k)
 
 
+def edited_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads that offer the car of an earlier ad, with what their sellers changed."""
+    columns = ["title", "description", "brand", "model", "year", "mileage_raw", "price_mad", "city", "fuel", "transmission", "fiscal_power", "equipment"]
+    return reposts.edited_reposts(loaded_listings(spark, tables_dir, columns=columns))
+
+
 def price_training_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Priced listings of both page kinds with what sets a price, written as Parquet and read back.
 
