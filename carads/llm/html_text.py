@@ -1,11 +1,14 @@
 """Main text of web pages by minimum-cut labelling.
 
-A page becomes text blocks. Each block's features give it a score for being article text or
-boilerplate, which is its capacity to one of two terminals; blocks that are neighbours on the
+A page becomes text blocks. A classifier's log odds for a block being article text or
+boilerplate are its capacity to one of two terminals; blocks that are neighbours on the
 page or siblings in the document tree are tied to each other. The minimum cut then
 separates article from boilerplate at the least total cost. Forms, footers and classes such as
 "sidebar" cost a region as much as several long paragraphs gain it; where such a mark covers
 most of the article it is about the page's layout and costs nothing.
+
+The classifier is a logistic regression on a block's length, ending and links. It learns from pages
+that mark their parts: text in an ``article`` or ``main`` element against text in marked boilerplate.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from html import unescape
 from itertools import accumulate
+from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -45,8 +52,18 @@ ARRANGED = frozenset("blockquote dd dl dt figure figcaption li ol p pre table tb
 #: Elements that a new one of the same group ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-#: What a mark of boilerplate costs a region; a long paragraph without links gains 3.2.
+#: What the classifier weighs: a constant, words (36 at most) by the dozen, an end mark, a heading's element, the linked part.
+FEATURES = ("constant", "dozens", "ended", "heading", "linked")
+#: Its weights before it has seen any page, and how many blocks these count for.
+WEIGHTS = (-0.3, 1.0, 0.5, 0.5, -4.0)
+WEIGHTS_COUNT = 10.0
+#: Blocks of each kind that the pages seen count for, at most.
+SEEN_COUNT = 1_000.0
+
+#: What a mark of boilerplate costs a region; a long paragraph without links gains some 3.
 MARKED = 25.0
+#: What a place in an ``article`` or ``main`` element gains a block.
+PLACED = 4.3
 NEIGHBOURS = 0.5
 SIBLINGS = 1.0
 #: Least part of the page's text in a marked ``article`` or ``main`` that counts as the page's article.
@@ -79,25 +96,64 @@ class Region:
     score: float = 0.0
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, sample: int = 2_000) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     ``text`` holds the article's blocks in page order, two line feeds between them, with
     character references decoded and white space in a block made one space. Null and empty
     pages, and pages without an article, give an empty text. Other columns are ignored.
+    The classifier is trained first, on about ``sample`` of the pages.
     """
-    return pages.selectExpr("cast(page_id as long) page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+    pages = pages.selectExpr("cast(page_id as long) page_id", "url", "html")
+    return pages.mapInArrow(partial(_extract, learn_weights(pages, sample)), "page_id long, url string, text string, n_chars long")
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(weights: tuple[float, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [main_text(html or "") for html in batch.column("html").to_pylist()]
+        found = [main_text(html or "", weights) for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
                                           pa.array(map(len, found), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def main_text(html: str) -> str:
-    regions = page_regions(html)
+def learn_weights(pages: DataFrame, sample: int) -> tuple[float, ...]:
+    """The classifier's weights from about ``sample`` pages, chosen by a hash of ``page_id`` and ``url``.
+
+    Blocks are counted by their features, so the fit sees some 1,500 rows at most. Without
+    marked text of both kinds the weights stay :data:`WEIGHTS`.
+    """
+    share = sample / max(pages.count(), 1)
+    chosen = pages.filter(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share * 1_000_000)
+    schema = ", ".join(f"{name} double" for name in FEATURES) + ", article boolean"
+    cells = chosen.select("html").mapInArrow(_marked_blocks, schema).groupBy(*FEATURES, "article").count().orderBy(*FEATURES, "article").toPandas()
+    return fit(cells[list(FEATURES)].to_numpy(dtype=float), cells["article"].to_numpy(dtype=bool), cells["count"].to_numpy(dtype=float))
+
+
+def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(*_features(text, round(4 * links) / 4, element), element.article and not element.boilerplate)
+                for html in batch.column("html").to_pylist() for text, links, element in page_blocks(html or "")
+                if element.article or element.boilerplate]
+        columns = list(zip(*rows)) or [()] * (len(FEATURES) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64()) for c in columns[:-1]] + [pa.array(columns[-1], pa.bool_())], [*FEATURES, "article"])
+
+
+def fit(features: np.ndarray, article: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
+    """Weights of a logistic regression in which both kinds count alike, held near :data:`WEIGHTS`."""
+    kinds = counts[article].sum(), counts[~article].sum()
+    if not all(kinds):
+        return WEIGHTS
+    counts = counts * min(*kinds, SEEN_COUNT) / np.where(article, *kinds)
+    start = weights = np.array(WEIGHTS)
+    for _ in range(25):  # Newton's method
+        odds = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (counts * (odds - article)) + WEIGHTS_COUNT * (weights - start)
+        bend = (features.T * (counts * odds * (1 - odds))) @ features + WEIGHTS_COUNT * np.eye(len(start))
+        weights = weights - np.linalg.solve(bend, slope)
+    return tuple(weights.tolist())
+
+
+def main_text(html: str, weights: tuple[float, ...] = WEIGHTS) -> str:
+    regions = page_regions(html, weights)
     return "\n\n".join(block for region, article in zip(regions, label(regions)) if article for block in region.blocks)
 
 
@@ -136,8 +192,8 @@ def _tags(html: str) -> list[list]:
     return tags
 
 
-def page_regions(html: str) -> list[Region]:
-    """The page's text in blocks, with what speaks for (above 0) or against each region."""
+def page_blocks(html: str) -> list[tuple[str, float, Element]]:
+    """The page's text in blocks, each with the part of it that is linked and its element."""
     root = Element("html")
     opened: Counter[str] = Counter()
     stack, elements, blocks, pieces, linked, in_link, at = [root], [root], [], [], 0, False, 0
@@ -183,14 +239,19 @@ def page_regions(html: str) -> list[Region]:
     pieces.append(html[at:])
     end_block()
     _find_boilerplate(elements, blocks)
+    return blocks
+
+
+def page_regions(html: str, weights: tuple[float, ...] = WEIGHTS) -> list[Region]:
+    """The page's blocks in regions, with what speaks for (above 0) or against each."""
     regions: list[Region] = []
-    for text, links, element in blocks:
+    for text, links, element in page_blocks(html):
         parent = element.parent if element.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else element
         parent = parent if parent.boilerplate == element.boilerplate else element
         if not regions or regions[-1].parent is not parent:
             regions.append(Region(parent, score=-MARKED * parent.boilerplate))
         regions[-1].blocks.append(text)
-        regions[-1].score += _score(text, links, element)
+        regions[-1].score += sum(map(mul, weights, _features(text, links, element))) + PLACED * (element.article and not element.boilerplate)
     return regions
 
 
@@ -234,11 +295,9 @@ def _find_boilerplate(elements: list[Element], blocks: list[tuple[str, float, El
         element.boilerplate = element.parent.boilerplate or not element.marks <= layout
 
 
-def _score(text: str, linked: float, element: Element) -> float:
-    """Evidence for article text: its place, its length and marks, and few links."""
+def _features(text: str, linked: float, element: Element) -> tuple[float, ...]:
     words = text.count(" ") + 1
-    score = 4.0 if element.article and not element.boilerplate else -0.3
-    return score + min(words, 36) / 12 + (text[-1] in ".!?:\"'”»…") * 0.5 + (element.name[0] == "h") * 0.5 - 4 * linked
+    return 1.0, min(words, 36) / 12, float(text[-1] in ".!?:\"'”»…"), float(element.name[0] == "h"), linked
 
 
 def label(regions: list[Region]) -> list[bool]:
