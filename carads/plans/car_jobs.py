@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carads.functions.time import utc_date
-from carads.operators import cars, reposts
+from carads.operators import cars, factors, reposts
 from carads.operators.merge import insert_if_absent
 from carads.operators.pricing import is_held_out
 from carads.plans.common import search_rows, search_store
@@ -34,6 +34,11 @@ def edited_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reposts.edited_reposts(loaded_listings(spark, tables_dir, columns=columns))
 
 
+def price_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each attribute of a car raises or lowers its asking price."""
+    return factors.price_factors(loaded_listings(spark, tables_dir, columns=["price_mad", "mileage_raw", "equipment", *factors.FACTORS]))
+
+
 def price_training_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Priced listings of both page kinds with what sets a price, written as Parquet and read back.
 

@@ -164,7 +164,7 @@ def frontier_drain_rounds(spark: SparkSession, tables_dir: str, limit: int = 100
     """Round of each initially pending URL when the frontier is drained in work lists of
     ``limit``, and whether the page store holds its page."""
     rounds = FR.drain_rounds(frontier(spark, tables_dir), limit)
-    keys = page_store(spark, tables_dir).select("cache_key", F.lit(True).alias("_hit"))
+    keys = _page_lengths(spark, tables_dir).select("cache_key", F.lit(True).alias("_hit"))
     j = PS.with_cache_key(rounds).join(keys, "cache_key", "left")
     return j.select("url", "round", F.coalesce("_hit", F.lit(False)).alias("cached"))
 

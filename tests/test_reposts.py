@@ -21,7 +21,7 @@ def ad(rnd, number):
 
 def edit(rnd, old, number):
     new = ad(rnd, number)
-    changed = rnd.sample(["title", "description", "price_mad", "city"], 2)
+    changed = rnd.sample(["title", "description", "price_mad", "mileage_raw"], 2)
     return old | {"listing_id": new["listing_id"]} | {c: new[c] for c in changed}
 
 
@@ -31,7 +31,7 @@ def found(spark, rows):
 
 def test_edited_reposts_are_told_from_like_cars(spark):
     rnd = random.Random(3)
-    ads = [ad(rnd, 1_000 + i) for i in range(1_500)]  # about three cars share each model, year and mileage
+    ads = [ad(rnd, 1_000 + i) for i in range(1_500)]  # about 170 cars share each model and year
     originals = rnd.sample(ads, 150)
     reposts = [edit(rnd, old, 90_000 + i) for i, old in enumerate(originals)]
     got = found(spark, ads + reposts)
@@ -40,14 +40,14 @@ def test_edited_reposts_are_told_from_like_cars(spark):
     assert right >= 0.95 * len(got)
     for old, new in zip(originals, reposts):
         if (r := got.get(new["listing_id"])) and r.original_id == old["listing_id"]:
-            assert set(r.edited) == {"price" if c == "price_mad" else c for c in ("title", "description", "price_mad", "city") if old[c] != new[c]}
+            assert set(r.edited) == {c.split("_")[0] for c in ("title", "description", "price_mad", "mileage_raw") if old[c] != new[c]}
 
 
 def test_copies_gaps_and_repeated_rows(spark):
     rnd = random.Random(4)
     ads = [ad(rnd, 1_000 + i) for i in range(300)]
     copies = [ads[0] | {"listing_id": str(20_000 + i)} for i in range(200)]  # one ad posted again and again
-    gaps = [ads[1] | {"listing_id": str(50_000 + i), name: None} for i, name in enumerate(("brand", "year", "mileage_raw"))]
+    gaps = [ads[1] | {"listing_id": str(50_000 + i), name: None} for i, name in enumerate(("brand", "model", "year"))]
     bare = {c: None for c in ads[0]}
     got = found(spark, ads + ads[:20] + copies + gaps + [bare, bare])
     assert all(str(20_000 + i) in got and got[str(20_000 + i)].edited == [] for i in range(200))
