@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carads.functions.time import utc_date
 from carads.operators import cars, factors, reposts
+from carads.operators import price_guide as guides
 from carads.operators.merge import insert_if_absent
 from carads.operators.pricing import is_held_out
 from carads.plans.common import search_rows, search_store
@@ -61,6 +62,25 @@ def price_training_table(spark: SparkSession, tables_dir: str, out_path: str | N
     return spark.read.parquet(path)
 
 
+def price_guide(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A price table by car model, year and mileage, written to ``<out_dir>/guide`` and read back.
+
+    The trained model is in ``model`` beside it, and its error on held-out cars in ``report``. Without
+    listings to learn from the table is empty and there is neither.
+    """
+    base = out_dir or new_work_dir(spark, "price_guide")
+    listings = price_training_table(spark, tables_dir)
+    trained = listings.filter("not held_out")
+    model = guides.train(trained)
+    if model is None:
+        return spark.createDataFrame([], "brand_key string, model_key string, year int, mileage_km int, price double")
+    model.write().overwrite().save(f"{base}/model")
+    guides.price_guide(model, listings).write.mode("overwrite").parquet(f"{base}/guide")
+    guide = spark.read.parquet(f"{base}/guide")
+    guides.guide_error(guide, listings.filter("held_out"), trained).write.mode("overwrite").parquet(f"{base}/report")
+    return guide
+
+
 def monthly_model_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and car model, how many listings were on the market and their median price.
 
