@@ -7,6 +7,7 @@ from carads.operators.detail import parse_detail_pages
 from carads.operators.merge import insert_if_absent
 from carads.operators.search import parse_search_pages
 from carads.plans import store_jobs
+from carads.sources.page_files import read_page_files
 from carads.sources.tables import read_table
 
 
@@ -76,3 +77,11 @@ def test_page_store_sorts_no_html(spark, tables):
         columns = list(sorted_columns(plan))
         assert columns and not any("html" in c for c in columns)
         assert "ShuffledHashJoin" in plan.toString()
+
+
+def test_small_page_files_share_tasks(spark, tmp_path):
+    for i in range(1_000):
+        (tmp_path / f"{i:04}.html").write_text(f"<p>{i}", encoding="utf-8")
+    pages = read_page_files(spark, str(tmp_path))
+    assert pages.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.file_name, r.html) for r in pages.collect()} == {(f"{i:04}.html", f"<p>{i}") for i in range(1_000)}
