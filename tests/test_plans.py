@@ -79,6 +79,14 @@ def test_page_store_sorts_no_html(spark, tables):
         assert "ShuffledHashJoin" in plan.toString()
 
 
+def test_search_items_are_cast_once(spark, tmp_path):
+    """A filter on a field of an item must not repeat the cast that makes the fields."""
+    schema = "seq bigint, html string, fetched_at timestamp, search_page int"
+    spark.createDataFrame([(1, None, None, 1)], schema).write.parquet(str(tmp_path / "pages"))
+    rows = parse_search_pages(spark.read.parquet(str(tmp_path / "pages")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("StructField(isHighlighted,") == 1
+
+
 def test_small_page_files_share_tasks(spark, tmp_path):
     for i in range(1_000):
         (tmp_path / f"{i:04}.html").write_text(f"<p>{i}", encoding="utf-8")
